@@ -7,7 +7,7 @@ the checkpoint root and return them read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.values import normalize_day_month_year
@@ -146,47 +146,15 @@ def district_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_clean_extract(spark: SparkSession, lines: DataFrame, out_dir: str, as_of, earliest,
-                      filter_future: bool = True, filter_early: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Write the clean table to ``out_dir/sales`` and its audit counts to ``out_dir/audit``.
-
-    The audit is observed while the table is written, so the lines are scanned once
-    for both. Returns the two tables read back.
-    """
-    observation = Observation("cleaning_audit")
-    outcomes = extract.sale_outcomes(lines, as_of, earliest, filter_future, filter_early,
-                                     all_lines=True)
-    reason = F.col("reason")
-    parsed = F.col("is_sale") & F.col("parsed")
-    observed = outcomes.observe(
-        observation,
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(parsed).alias("records_parsed"),
-        F.count_if(reason.isin(cleaning.NO_VALID_CONTRACT_DATE, cleaning.AFTER_AS_OF)).alias("removed_future"),
-        F.count_if(reason == cleaning.BEFORE_EARLIEST).alias("removed_early"),
-        F.count_if(parsed & reason.isNull()).alias("exported"),
-    )
-    kept = observed.where(parsed & reason.isNull())
-    lookup = legal.last_legal_description(records.legal_records(lines))
-    sales = write_table(extract.attach_and_finish(kept, lookup), f"{out_dir}/sales")
-    counts = observation.get
-    names = ["lines_read", "records_parsed", "removed_future", "removed_early", "exported"]
-    audit_rows = spark.createDataFrame(
-        [tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names)
-    )
-    audit = write_table(audit_rows.coalesce(1), f"{out_dir}/audit")
-    return sales, audit
-
-
 def clean_sales_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "clean_sales")
-    sales, _ = run_clean_extract(spark, _lines(spark, data_dir), out_dir, P.RUN_DATE, P.EARLIEST)
+    sales, _ = extract.write_clean_extract(_lines(spark, data_dir), out_dir, P.RUN_DATE, P.EARLIEST)
     return sales
 
 
 def clean_sales_keep_undated(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_dir(spark, "clean_sales_keep_undated")
-    sales, _ = run_clean_extract(spark, _lines(spark, data_dir), out_dir, P.RUN_DATE, P.EARLIEST,
+    sales, _ = extract.write_clean_extract(_lines(spark, data_dir), out_dir, P.RUN_DATE, P.EARLIEST,
                                  filter_future=False)
     return sales
 

@@ -16,11 +16,12 @@ Counts for the audit, the per-file report and the reject table come from the sam
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deedflow.operators import cleaning, legal, records
 from deedflow.operators.cleaning import conform_columns, normalise_records, rejection_reason
+from deedflow.sources.publish import write_table
 
 
 def sale_outcomes(lines: DataFrame, as_of, earliest, filter_future: bool = True,
@@ -131,3 +132,35 @@ def upsert_latest_sales(cleaned_current: DataFrame, order=legal.LANDED_ORDER) ->
     value_cols = ["district_code"] + [c for c in cleaning.CLEAN_SALES.fieldNames()]
     latest = F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_v")
     return cleaned_current.groupBy(*records.LEGAL_KEY).agg(latest).select("_v.*")
+
+
+def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_future: bool = True,
+                        filter_early: bool = True, order=legal.LANDED_ORDER) -> tuple[DataFrame, DataFrame]:
+    """Write the clean table to ``out_dir/sales`` and its audit counts to ``out_dir/audit``.
+
+    The audit is observed while the table is written, so the lines are scanned once
+    for both. Returns the two tables read back.
+    """
+    observation = Observation("cleaning_audit")
+    outcomes = sale_outcomes(lines, as_of, earliest, filter_future, filter_early,
+                                     all_lines=True)
+    reason = F.col("reason")
+    parsed = F.col("is_sale") & F.col("parsed")
+    observed = outcomes.observe(
+        observation,
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(parsed).alias("records_parsed"),
+        F.count_if(reason.isin(cleaning.NO_VALID_CONTRACT_DATE, cleaning.AFTER_AS_OF)).alias("removed_future"),
+        F.count_if(reason == cleaning.BEFORE_EARLIEST).alias("removed_early"),
+        F.count_if(parsed & reason.isNull()).alias("exported"),
+    )
+    kept = observed.where(parsed & reason.isNull())
+    lookup = legal.last_legal_description(records.legal_records(lines), order)
+    sales = write_table(attach_and_finish(kept, lookup), f"{out_dir}/sales")
+    counts = observation.get
+    names = ["lines_read", "records_parsed", "removed_future", "removed_early", "exported"]
+    audit_rows = lines.sparkSession.createDataFrame(
+        [tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names)
+    )
+    audit = write_table(audit_rows.coalesce(1), f"{out_dir}/audit")
+    return sales, audit
