@@ -179,3 +179,350 @@ def market_trend_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.sale_points(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH, rows=45)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+_SEARCH_WHERE = """
+    locality IN ('Kestrel Downs', 'Dun Ridge', 'Nettle Park', 'Rushfield', 'Copper Flat',
+                 'Kestrelfield', 'Wickvale', 'Elderbrook')
+    AND area >= 100
+    AND post_code BETWEEN 2000 AND 2300
+    AND purchase_price <= 5000000
+    AND contract_date BETWEEN DATE '1990-01-01' AND DATE '2100-01-01'
+    AND coalesce(zoning NOT IN ('IN1', 'IN2', 'I', 'B', 'B1', 'B2', 'B7'), TRUE)
+    AND coalesce(primary_purpose NOT IN ('Service stations', 'Service stati', 'Service statio',
+                                         'Shop', 'Hall', 'Commercial'), TRUE)
+"""
+
+_SEARCHED = f"""
+    searched AS (
+      SELECT * REPLACE (coalesce(zoning, 'None') AS zoning, coalesce(area, 0) AS area,
+                        coalesce(purchase_price, 0) AS purchase_price)
+      FROM sale_extract WHERE {_SEARCH_WHERE}
+    )
+"""
+
+SEARCH_AREA_SQL = f"SELECT * FROM sale_extract WHERE {_SEARCH_WHERE}"
+
+FILTER_INCLUDE_SQL = """
+SELECT * FROM sale_extract
+WHERE locality IN ('Kestrel Downs', 'Dun Ridge', 'Nettle Park', 'Rushfield', 'Copper Flat',
+                   'Kestrelfield', 'Wickvale', 'Elderbrook')
+"""
+
+FILTER_EXCLUDE_SQL = """
+SELECT * FROM sale_extract
+WHERE coalesce(zoning NOT IN ('IN1', 'IN2', 'I', 'B', 'B1', 'B2', 'B7'), TRUE)
+"""
+
+FILTER_NUMERIC_RANGE_SQL = "SELECT * FROM sale_extract WHERE post_code BETWEEN 2000 AND 2300"
+
+FILTER_DATE_RANGE_SQL = """
+SELECT * FROM sale_extract WHERE contract_date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31'
+"""
+
+FILL_MISSING_SQL = """
+SELECT * REPLACE (coalesce(zoning, 'None') AS zoning, coalesce(area, 0) AS area,
+                  coalesce(purchase_price, 0) AS purchase_price)
+FROM sale_extract
+"""
+
+ZERO_PRICE_SALES_SQL = f"WITH {_SEARCHED} SELECT * FROM searched WHERE purchase_price = 0"
+
+PRICE_OUTLIERS_SQL = f"""
+WITH {_SEARCHED},
+m AS (SELECT avg(purchase_price) AS mu, stddev_pop(purchase_price) AS sd FROM searched),
+z AS (SELECT searched.*, CASE WHEN sd <> 0 THEN (purchase_price - mu) / sd END AS z_score
+      FROM searched, m)
+SELECT * FROM z WHERE abs(z_score) >= 3
+"""
+
+DROP_PRICE_OUTLIERS_SQL = f"""
+WITH {_SEARCHED},
+m AS (SELECT avg(purchase_price) AS mu, stddev_pop(purchase_price) AS sd FROM searched)
+SELECT searched.* FROM searched, m
+WHERE sd <> 0 AND abs((purchase_price - mu) / sd) < 3
+"""
+
+DISTINCT_VALUES_SQL = f"""
+WITH s AS (SELECT * FROM sale_extract WHERE {_SEARCH_WHERE})
+SELECT DISTINCT 'primary_purpose' AS column_name, primary_purpose AS value FROM s
+UNION
+SELECT DISTINCT 'zoning', zoning FROM s
+"""
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH {_SEARCHED}
+SELECT CAST(floor(purchase_price / 50000) * 50000 AS DOUBLE) AS bin_start,
+       CAST(count(*) AS BIGINT) AS sales
+FROM searched GROUP BY 1
+"""
+
+MEDIAN_AREA_SQL = f"WITH {_SEARCHED} SELECT CAST(median(area) AS DOUBLE) AS median_area FROM searched"
+
+SCALE_AREA_SQL = f"""
+WITH {_SEARCHED}, m AS (SELECT median(area) AS m FROM searched)
+SELECT searched.*, (area - m) / 1000 + m AS scaled_area FROM searched, m
+"""
+
+ADDRESS_LABEL_SQL = """
+SELECT property_id, sale_counter, house_number, street_name, locality,
+       house_number || ' ' || street_name || ', ' || locality AS address
+FROM sale_extract
+"""
+
+TOP_SALES_SQL = f"""
+WITH {_SEARCHED}
+SELECT * FROM searched
+ORDER BY purchase_price DESC NULLS LAST, property_id NULLS FIRST, sale_counter NULLS FIRST,
+  download_datetime NULLS FIRST, property_name NULLS FIRST, unit_number NULLS FIRST,
+  house_number NULLS FIRST, street_name NULLS FIRST, locality NULLS FIRST, post_code NULLS FIRST,
+  area NULLS FIRST, area_type NULLS FIRST, contract_date NULLS FIRST, settlement_date NULLS FIRST,
+  zoning NULLS FIRST, nature_of_property NULLS FIRST, primary_purpose NULLS FIRST,
+  strata_lot_number NULLS FIRST, dealing_number NULLS FIRST, legal_description NULLS FIRST
+LIMIT 5
+"""
+
+TOP_SALES_BY_LOCALITY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY locality
+    ORDER BY purchase_price DESC, property_id NULLS FIRST, sale_counter NULLS FIRST,
+      download_datetime NULLS FIRST, property_name NULLS FIRST, unit_number NULLS FIRST,
+      house_number NULLS FIRST, street_name NULLS FIRST, post_code NULLS FIRST,
+      area NULLS FIRST, area_type NULLS FIRST, contract_date NULLS FIRST,
+      settlement_date NULLS FIRST, zoning NULLS FIRST, nature_of_property NULLS FIRST,
+      primary_purpose NULLS FIRST, strata_lot_number NULLS FIRST, dealing_number NULLS FIRST,
+      legal_description NULLS FIRST) AS rank
+  FROM sale_extract WHERE locality IS NOT NULL AND purchase_price IS NOT NULL
+)
+SELECT locality, CAST(rank AS INTEGER) AS rank, property_id, sale_counter, contract_date,
+       purchase_price
+FROM r WHERE rank <= 5
+"""
+
+LOCALITY_PRICE_SUMMARY_SQL = """
+SELECT locality, CAST(year(contract_date) AS INTEGER) AS contract_year,
+       CAST(count(*) AS BIGINT) AS sales, CAST(median(purchase_price) AS DOUBLE) AS median_price,
+       min(purchase_price) AS min_price, max(purchase_price) AS max_price
+FROM sale_extract
+WHERE locality IS NOT NULL AND contract_date IS NOT NULL AND purchase_price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SALES_BY_ZONE_CLASS_SQL = """
+SELECT z.zone_class, CAST(year(s.contract_date) AS INTEGER) AS contract_year,
+       CAST(count(*) AS BIGINT) AS sales, CAST(median(s.purchase_price) AS DOUBLE) AS median_price
+FROM sale_extract s LEFT JOIN zone_codes z ON s.zoning = z.zone_code
+WHERE s.contract_date IS NOT NULL AND s.purchase_price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_SALE_REPORT_SQL = """
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM sale_extract GROUP BY ALL HAVING count(*) > 1
+"""
+
+TABLE_PROFILE_SQL = """
+WITH c AS (SELECT CAST(count(*) AS BIGINT) AS n FROM sale_extract),
+cols AS (
+  SELECT * FROM (VALUES
+    (1, 'property_id', 'string'), (2, 'sale_counter', 'string'),
+    (3, 'download_datetime', 'string'), (4, 'property_name', 'string'),
+    (5, 'unit_number', 'string'), (6, 'house_number', 'string'),
+    (7, 'street_name', 'string'), (8, 'locality', 'string'), (9, 'post_code', 'int'),
+    (10, 'area', 'double'), (11, 'area_type', 'string'), (12, 'contract_date', 'date'),
+    (13, 'settlement_date', 'date'), (14, 'purchase_price', 'double'),
+    (15, 'zoning', 'string'), (16, 'nature_of_property', 'string'),
+    (17, 'primary_purpose', 'string'), (18, 'strata_lot_number', 'string'),
+    (19, 'dealing_number', 'string'), (20, 'legal_description', 'string')
+  ) t(position, column_name, data_type)
+)
+SELECT CAST(position AS INTEGER) AS position, column_name, data_type, n AS row_count,
+       n * 20 AS cell_count
+FROM cols, c
+"""
+
+DAILY_MEDIAN_PRICE_SQL = f"""
+WITH {_SEARCHED}
+SELECT contract_date, CAST(median(purchase_price) AS DOUBLE) AS median_price,
+       CAST(count(*) AS BIGINT) AS sales
+FROM searched GROUP BY 1
+"""
+
+DAILY_MEDIAN_CALENDAR_SQL = f"""
+WITH {_SEARCHED},
+d AS (SELECT contract_date, median(purchase_price) AS median_price, count(*) AS sales
+      FROM searched GROUP BY 1),
+b AS (SELECT min(contract_date) AS lo, max(contract_date) AS hi FROM searched),
+cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS contract_date
+        FROM b WHERE lo IS NOT NULL)
+SELECT cal.contract_date, CAST(d.median_price AS DOUBLE) AS median_price,
+       CAST(coalesce(d.sales, 0) AS BIGINT) AS sales
+FROM cal LEFT JOIN d USING (contract_date)
+"""
+
+DATA_HORIZON_SQL = f"""
+WITH {_SEARCHED}
+SELECT max(contract_date) AS latest_contract_date,
+       CAST(max(contract_date) - INTERVAL 90 DAY AS DATE) AS horizon_date
+FROM searched
+"""
+
+_MONTHS_OF_SALES = """
+    b AS (SELECT min(contract_date) AS lo, max(contract_date) AS hi
+          FROM sale_extract WHERE contract_date IS NOT NULL),
+    cal AS (
+      SELECT CAST(g AS DATE) AS month_start, last_day(CAST(g AS DATE)) AS month_end
+      FROM (SELECT unnest(generate_series(CAST(date_trunc('month', lo) AS DATE),
+                                          CAST(date_trunc('month', hi) AS DATE),
+                                          INTERVAL 1 MONTH)) AS g
+            FROM b WHERE lo IS NOT NULL)
+    )
+"""
+
+MONTHLY_CALENDAR_SQL = f"WITH {_MONTHS_OF_SALES} SELECT month_start, month_end FROM cal"
+
+MONTHLY_MEDIAN_PRICE_SQL = f"""
+WITH {_MONTHS_OF_SALES},
+m AS (SELECT last_day(contract_date) AS month_end, median(purchase_price) AS median_price
+      FROM sale_extract WHERE contract_date IS NOT NULL GROUP BY 1)
+SELECT cal.month_end, CAST(m.median_price AS DOUBLE) AS median_price
+FROM cal LEFT JOIN m USING (month_end)
+"""
+
+MONTHLY_SALES_VOLUME_SQL = f"""
+WITH {_MONTHS_OF_SALES},
+m AS (SELECT last_day(contract_date) AS month_end, count(purchase_price) AS sales
+      FROM sale_extract WHERE contract_date IS NOT NULL GROUP BY 1)
+SELECT cal.month_end, CAST(coalesce(m.sales, 0) AS BIGINT) AS sales
+FROM cal LEFT JOIN m USING (month_end)
+"""
+
+MONTHLY_PRICE_STATS_SQL = f"""
+WITH {_MONTHS_OF_SALES},
+m AS (SELECT last_day(contract_date) AS month_end, median(purchase_price) AS median_price,
+             avg(purchase_price) AS mean_price
+      FROM sale_extract WHERE contract_date IS NOT NULL GROUP BY 1)
+SELECT cal.month_end, CAST(m.median_price AS DOUBLE) AS median_price, m.mean_price
+FROM cal LEFT JOIN m USING (month_end)
+"""
+
+ROLLING_MEDIAN_PRICE_SQL = f"""
+WITH monthly AS ({MONTHLY_MEDIAN_PRICE_SQL})
+SELECT month_end, median_price,
+       CASE WHEN count(median_price) OVER w = 6
+            THEN CAST(median(median_price) OVER w AS DOUBLE) END AS rolling_median_price
+FROM monthly
+WINDOW w AS (ORDER BY month_end ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_MEDIAN_VOLUME_SQL = f"""
+WITH monthly AS ({MONTHLY_SALES_VOLUME_SQL})
+SELECT month_end, sales,
+       CASE WHEN count(*) OVER w = 6
+            THEN CAST(median(sales) OVER w AS DOUBLE) END AS rolling_median_sales
+FROM monthly
+WINDOW w AS (ORDER BY month_end ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+"""
+
+FLAG_PROVISIONAL_SQL = f"""
+WITH {_MONTHS_OF_SALES}
+SELECT month_end, DATE '2024-03-05' AS cutoff, month_end > DATE '2024-03-05' AS provisional
+FROM cal
+"""
+
+_TREND_TAIL = """
+SELECT {keys}month_end, median_price, sales,
+       CASE WHEN count(median_price) OVER w = 6
+            THEN CAST(median(median_price) OVER w AS DOUBLE) END AS rolling_median_price,
+       CASE WHEN count(*) OVER w = 6
+            THEN CAST(median(sales) OVER w AS DOUBLE) END AS rolling_median_sales,
+       month_end > DATE '2024-03-05' AS provisional
+FROM j
+WINDOW w AS ({partition}ORDER BY month_end ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+"""
+
+MARKET_TREND_SQL = f"""
+WITH {_SEARCHED},
+m AS (SELECT last_day(contract_date) AS month_end, median(purchase_price) AS median_price,
+             count(*) AS sales
+      FROM searched GROUP BY 1),
+b AS (SELECT min(contract_date) AS lo, max(contract_date) AS hi FROM searched),
+cal AS (
+  SELECT last_day(CAST(g AS DATE)) AS month_end
+  FROM (SELECT unnest(generate_series(CAST(date_trunc('month', lo) AS DATE),
+                                      CAST(date_trunc('month', hi) AS DATE),
+                                      INTERVAL 1 MONTH)) AS g
+        FROM b WHERE lo IS NOT NULL)
+),
+j AS (SELECT cal.month_end, CAST(m.median_price AS DOUBLE) AS median_price,
+             CAST(coalesce(m.sales, 0) AS BIGINT) AS sales
+      FROM cal LEFT JOIN m USING (month_end))
+""" + _TREND_TAIL.format(keys="", partition="")
+
+MARKET_TREND_BY_LOCALITY_SQL = """
+WITH s AS (
+  SELECT * REPLACE (coalesce(zoning, 'None') AS zoning, coalesce(area, 0) AS area,
+                    coalesce(purchase_price, 0) AS purchase_price)
+  FROM sale_extract WHERE locality IS NOT NULL AND contract_date IS NOT NULL
+),
+m AS (SELECT locality, last_day(contract_date) AS month_end,
+             median(purchase_price) AS median_price, count(*) AS sales
+      FROM s GROUP BY 1, 2),
+b AS (SELECT locality, min(contract_date) AS lo, max(contract_date) AS hi FROM s GROUP BY 1),
+cal AS (
+  SELECT locality, last_day(CAST(g AS DATE)) AS month_end
+  FROM (SELECT locality, unnest(generate_series(CAST(date_trunc('month', lo) AS DATE),
+                                                CAST(date_trunc('month', hi) AS DATE),
+                                                INTERVAL 1 MONTH)) AS g
+        FROM b)
+),
+j AS (SELECT cal.locality, cal.month_end, CAST(m.median_price AS DOUBLE) AS median_price,
+             CAST(coalesce(m.sales, 0) AS BIGINT) AS sales
+      FROM cal LEFT JOIN m USING (locality, month_end))
+""" + _TREND_TAIL.format(keys="locality, ", partition="PARTITION BY locality ")
+
+ROLLING_MEAN_PRICE_SQL = f"""
+WITH {_SEARCHED},
+o AS (
+  SELECT *, row_number() OVER (
+    ORDER BY contract_date NULLS FIRST, property_id NULLS FIRST, sale_counter NULLS FIRST,
+      download_datetime NULLS FIRST, property_name NULLS FIRST, unit_number NULLS FIRST,
+      house_number NULLS FIRST, street_name NULLS FIRST, locality NULLS FIRST,
+      post_code NULLS FIRST, area NULLS FIRST, area_type NULLS FIRST,
+      settlement_date NULLS FIRST, purchase_price NULLS FIRST, zoning NULLS FIRST,
+      nature_of_property NULLS FIRST, primary_purpose NULLS FIRST,
+      strata_lot_number NULLS FIRST, dealing_number NULLS FIRST,
+      legal_description NULLS FIRST) AS pos
+  FROM searched
+)
+SELECT property_id, sale_counter, contract_date, purchase_price,
+       CASE WHEN count(*) OVER w = 45 THEN avg(purchase_price) OVER w END AS rolling_mean_price
+FROM o
+WINDOW w AS (ORDER BY pos ROWS BETWEEN 44 PRECEDING AND CURRENT ROW)
+"""
+
+SALE_POINTS_SQL = f"""
+WITH {_SEARCHED},
+md AS (SELECT median(area) AS m FROM searched),
+o AS (
+  SELECT *, row_number() OVER (
+    ORDER BY contract_date NULLS FIRST, property_id NULLS FIRST, sale_counter NULLS FIRST,
+      download_datetime NULLS FIRST, property_name NULLS FIRST, unit_number NULLS FIRST,
+      house_number NULLS FIRST, street_name NULLS FIRST, locality NULLS FIRST,
+      post_code NULLS FIRST, area NULLS FIRST, area_type NULLS FIRST,
+      settlement_date NULLS FIRST, purchase_price NULLS FIRST, zoning NULLS FIRST,
+      nature_of_property NULLS FIRST, primary_purpose NULLS FIRST,
+      strata_lot_number NULLS FIRST, dealing_number NULLS FIRST,
+      legal_description NULLS FIRST) AS pos
+  FROM searched
+)
+SELECT property_id, sale_counter, contract_date, purchase_price, zoning, area,
+       (area - m) / 1000 + m AS scaled_area,
+       house_number || ' ' || street_name || ', ' || locality AS address,
+       CASE WHEN count(*) OVER w = 45 THEN avg(purchase_price) OVER w END AS trend_price
+FROM o, md
+WINDOW w AS (ORDER BY pos ROWS BETWEEN 44 PRECEDING AND CURRENT ROW)
+"""
