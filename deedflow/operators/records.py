@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.barrier import materialize_columns
 from deedflow.functions.text import split_semicolons, strip_fields, strip_space
 from deedflow.functions.values import normalize_day_month_year
 
@@ -172,7 +173,7 @@ def sale_records(lines: DataFrame, archived_pattern: str = LETTERS_ONLY,
     fields = sale_fields(F.col("line"))
     if all_lines:
         fields = F.when(F.col("is_sale"), fields)
-    with_fields = sales.select(*carried, "line", fields.alias("fields"))
+    with_fields = materialize_columns(sales.select(*carried, "line", fields.alias("fields")))
     f = F.col("fields")
     layout = layout_of(f, archived_pattern)
     if all_lines:

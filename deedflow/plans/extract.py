@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from deedflow.functions.barrier import materialize_columns
 from deedflow.operators import cleaning, legal, records
 from deedflow.operators.cleaning import conform_columns, normalise_records, rejection_reason
 from deedflow.sources.publish import write_table
@@ -33,7 +34,7 @@ def sale_outcomes(lines: DataFrame, as_of, earliest, filter_future: bool = True,
     reason = rejection_reason(as_of, earliest, filter_future, filter_early)
     if all_lines:
         reason = F.when(F.col("is_sale"), reason)
-    return typed.withColumn("reason", reason)
+    return materialize_columns(typed.withColumn("reason", reason))
 
 
 def attach_and_finish(kept: DataFrame, lookup: DataFrame, keep=()) -> DataFrame:
