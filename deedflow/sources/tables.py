@@ -15,12 +15,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Such a scan is small by construction (at most a few file splits), so spreading it
+    is cheap and lets the per-line parsing use every core. A large table already
+    arrives in many splits and is left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(S.RELEASE_LINES).parquet(table_path(data_dir, "release_lines"))
+    lines = spark.read.schema(S.RELEASE_LINES).parquet(table_path(data_dir, "release_lines"))
+    return spread_small_input(lines)
 
 
 def read_release_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(S.RELEASE_ARCHIVES).parquet(table_path(data_dir, "release_archives"))
+    files = spark.read.schema(S.RELEASE_ARCHIVES).parquet(table_path(data_dir, "release_archives"))
+    return spread_small_input(files)
 
 
 def read_sale_extract(spark: SparkSession, data_dir: str) -> DataFrame:
