@@ -106,7 +106,7 @@ def duplicate_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.approx_distinct_properties(read_sale_extract(spark, data_dir), rsd=0.01)
+    return stats.approx_distinct_properties(read_sale_extract(spark, data_dir))
 
 
 def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,3 +526,9 @@ SELECT property_id, sale_counter, contract_date, purchase_price, zoning, area,
 FROM o, md
 WINDOW w AS (ORDER BY pos ROWS BETWEEN 44 PRECEDING AND CURRENT ROW)
 """
+
+APPROX_DISTINCT_PROPERTIES_SQL = """
+SELECT locality, CAST(count(DISTINCT property_id) AS BIGINT) AS approx_properties
+FROM sale_extract WHERE locality IS NOT NULL AND property_id IS NOT NULL
+GROUP BY 1
+"""

@@ -168,13 +168,22 @@ def duplicate_sale_report(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_properties(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct property ids per locality."""
-    return (
-        df.where(F.col("locality").isNotNull() & F.col("property_id").isNotNull())
-        .groupBy("locality")
-        .agg(F.approx_count_distinct("property_id", rsd).alias("approx_properties"))
-    )
+def approx_distinct_properties(df: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct property ids per locality.
+
+    By default the count is exact and still distributed: distinct (locality, property)
+    pairs are removed in a shuffle keyed on the pair, then counted per locality with
+    partial aggregation, so no locality's ids are gathered in one task. A HyperLogLog
+    sketch (``rsd``) is cheaper but cannot bound the error of small localities, where
+    one register collision already moves the count by more than 5%.
+    """
+    rows = df.where(F.col("locality").isNotNull() & F.col("property_id").isNotNull())
+    if rsd is not None:
+        return rows.groupBy("locality").agg(
+            F.approx_count_distinct("property_id", rsd).alias("approx_properties")
+        )
+    pairs = rows.select("locality", "property_id").distinct()
+    return pairs.groupBy("locality").agg(F.count(F.lit(1)).alias("approx_properties"))
 
 
 def approx_price_deciles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

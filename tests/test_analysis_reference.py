@@ -42,6 +42,7 @@ CASES = {
     "market_trend_by_locality": analysis.MARKET_TREND_BY_LOCALITY_SQL,
     "rolling_mean_price": analysis.ROLLING_MEAN_PRICE_SQL,
     "sale_points": analysis.SALE_POINTS_SQL,
+    "approx_distinct_properties": analysis.APPROX_DISTINCT_PROPERTIES_SQL,
 }
 
 
