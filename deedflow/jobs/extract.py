@@ -17,7 +17,8 @@ from deedflow.plans import extract
 from deedflow.schema import PROVENANCE
 from deedflow.session import new_work_dir
 from deedflow.sources.publish import write_table
-from deedflow.sources.tables import read_districts, read_release_lines
+from deedflow.sources.tables import read_districts, read_release_lines, table_path
+from deedflow.streaming import landing
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,11 +166,8 @@ def rejected_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir)
-    kept = (
-        extract.sale_outcomes(lines, P.RUN_DATE, P.EARLIEST)
-        .where(F.col("reason").isNull() & (F.col("layout") == "current"))
-    )
-    lookup = legal.last_legal_description(records.legal_records(lines))
-    cleaned = extract.attach_and_finish(kept, lookup, keep=["district_code", *legal.LANDED_ORDER])
-    return extract.upsert_latest_sales(cleaned)
+    """Merge the landed lines, batch after batch, into the table of newest sales per key."""
+    work = new_work_dir(spark, "upsert_latest_sales")
+    source = table_path(data_dir, "release_lines")
+    landing.merge_latest_sales(spark, source, work, P.RUN_DATE, P.EARLIEST)
+    return landing.latest_sales(spark, work)

@@ -146,7 +146,11 @@ def add_global_position(df: DataFrame, order: list[Column], partitions: int | No
     when ``order`` covers every column, so they are interchangeable.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Scan position as the last sort key: it lets the range partitioner split a hot
+    # group of identical rows across tasks, and identical rows are interchangeable.
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    order = list(order) + [F.col("_salt")]
+    ordered = salted.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * F.lit(1 << 33))
     )

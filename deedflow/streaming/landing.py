@@ -157,3 +157,68 @@ def current_sales(spark: SparkSession, work_dir: str) -> DataFrame:
     legal_rows = _read_batches(spark, f"{work_dir}/legal", _LEGAL_SCHEMA).drop(BATCH)
     lookup = legal.last_legal_description(legal_rows)
     return extract.attach_and_finish(recs, lookup)
+
+
+def _bucket_of(columns: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+_VERSION_SCHEMA = f"{_RECORD_SCHEMA}, bucket int"
+
+
+def _newest_versions(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame:
+    """Rows of the newest version of every bucket (optionally written before ``below``)."""
+    rows = _read_batches(spark, folder, _VERSION_SCHEMA)
+    if below is not None:
+        rows = rows.where(F.col(BATCH) < below)
+    newest = rows.groupBy("bucket").agg(F.max(BATCH).alias(BATCH))
+    # One row per bucket, so the broadcast is bounded by the bucket count.
+    return rows.join(F.broadcast(newest), ["bucket", BATCH], "left_semi")
+
+
+def merge_latest_sales(spark: SparkSession, source: str, work_dir: str, as_of, earliest,
+                       buckets: int = 64, files_per_batch: int | None = None) -> None:
+    """Merge each landing batch into a keyed table of the newest current-layout sales.
+
+    The table is hash-bucketed on the sale key. A batch rewrites only the buckets its
+    sales fall in: their newest version plus the batch's candidates, reduced to the
+    version read last per key, written as a new version of those buckets. Untouched
+    buckets keep their version. Versions are folders per batch id, replaced if a batch
+    is replayed, and a replay reads only versions of earlier batches, so a restart
+    resumes from the last committed batch with no key lost or doubled.
+    """
+    versions = f"{work_dir}/versions"
+    key = records.LEGAL_KEY
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        kept = extract.sale_outcomes(batch, as_of, earliest).where(
+            F.col("reason").isNull() & (F.col("layout") == "current")
+        )
+        candidates = kept.select(*_RECORD_COLUMNS).withColumn("bucket", _bucket_of(key, buckets))
+        touched = candidates.select("bucket").distinct()
+        existing = _newest_versions(spark, versions, below=batch_id).drop(BATCH).join(
+            F.broadcast(touched), "bucket", "left_semi"
+        )
+        value_cols = [c for c in candidates.columns if c not in key]
+        newest = F.max_by(F.struct(*value_cols), F.struct(*legal.LANDED_ORDER)).alias("_v")
+        merged = (
+            existing.unionByName(candidates)
+            .groupBy(*key).agg(newest)
+            .select(*key, "_v.*")
+        )
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{versions}/{BATCH}={batch_id}")
+        legal_rows = records.legal_records(batch).select(*_LEGAL_COLUMNS)
+        legal_rows.write.mode("overwrite").parquet(f"{work_dir}/legal/{BATCH}={batch_id}")
+        batch.unpersist()
+
+    stream = read_line_stream(spark, source, files_per_batch)
+    _run(stream, write, f"{work_dir}/checkpoint", output_mode="append")
+
+
+def latest_sales(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The merged table: one clean row per sale key, with its newest legal description."""
+    rows = _newest_versions(spark, f"{work_dir}/versions").drop(BATCH, "bucket")
+    legal_rows = _read_batches(spark, f"{work_dir}/legal", _LEGAL_SCHEMA).drop(BATCH)
+    lookup = legal.last_legal_description(legal_rows)
+    return extract.attach_and_finish(rows, lookup, keep=["district_code"])

@@ -83,3 +83,37 @@ def test_daily_landing_counts_equal_batch(spark, landing_files, scratch):
     got = landing.landing_daily_counts(spark, source, f"{scratch}/daily", 2)
     want = landing.daily_landing_counts(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _batch_upsert(lines):
+    from deedflow.operators import legal, records
+
+    kept = extract.sale_outcomes(lines, P.RUN_DATE, P.EARLIEST).where(
+        "reason IS NULL AND layout = 'current'")
+    lookup = legal.last_legal_description(records.legal_records(lines))
+    cleaned = extract.attach_and_finish(kept, lookup, keep=["district_code", *legal.LANDED_ORDER])
+    return extract.upsert_latest_sales(cleaned)
+
+
+@pytest.mark.parametrize("per_batch,buckets", [(1, 4), (4, 64)])
+def test_merge_latest_sales_equals_batch(spark, landing_files, scratch, per_batch, buckets):
+    lines, parts = landing_files
+    source = _flat(spark, parts, f"{scratch}/landing")
+    landing.merge_latest_sales(spark, source, f"{scratch}/merged", P.RUN_DATE, P.EARLIEST,
+                               buckets=buckets, files_per_batch=per_batch)
+    got = landing.latest_sales(spark, f"{scratch}/merged")
+    want = _batch_upsert(lines)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merge_latest_sales_resumes(spark, landing_files, scratch):
+    lines, parts = landing_files
+    source = _flat(spark, parts[:3], f"{scratch}/landing")
+    state = f"{scratch}/merged"
+    landing.merge_latest_sales(spark, source, state, P.RUN_DATE, P.EARLIEST, buckets=8, files_per_batch=1)
+    _flat(spark, parts, source)
+    landing.merge_latest_sales(spark, source, state, P.RUN_DATE, P.EARLIEST, buckets=8, files_per_batch=2)
+    got = landing.latest_sales(spark, state)
+    want = _batch_upsert(lines)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
