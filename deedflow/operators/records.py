@@ -203,3 +203,13 @@ def recovered_archived_records(lines: DataFrame) -> DataFrame:
     """
     records = sale_records(lines, archived_pattern=LETTERS_AND_DIGITS)
     return records.where((F.col("layout") == "archived") & F.col("source").rlike(HAS_DIGIT))
+
+
+def union_layouts(current: DataFrame, archived: DataFrame) -> DataFrame:
+    """Stack current and archived records by column name, keeping every row.
+
+    Columns a side lacks are null; ``layout`` tells the sides apart.
+    """
+    return current.withColumn("layout", F.lit("current")).unionByName(
+        archived.withColumn("layout", F.lit("archived")), allowMissingColumns=True
+    )

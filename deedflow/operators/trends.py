@@ -51,6 +51,32 @@ def day_calendar(df: DataFrame, date_col: str = "contract_date") -> DataFrame:
     )
 
 
+def fill_calendar(aggregated: DataFrame, freq: str = "month", date_col: str | None = None,
+                  keys=(), fill: dict | None = None) -> DataFrame:
+    """Give a daily or monthly aggregate a row for every period between its first and last.
+
+    ``aggregated`` has one row per period (``month_end`` for months, ``contract_date``
+    for days), optionally per key; missing periods get null values, or ``fill``.
+    """
+    keys = list(keys)
+    if freq == "month":
+        col = date_col or "month_end"
+        span = aggregated.groupBy(*keys).agg(
+            F.trunc(F.min(col), "month").alias("_lo"), F.trunc(F.max(col), "month").alias("_hi"))
+        starts = span.select(*keys, F.explode(
+            F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_start"))
+        periods = starts.select(*keys, F.last_day("_start").alias(col))
+    elif freq == "day":
+        col = date_col or "contract_date"
+        span = aggregated.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+        periods = span.select(*keys, F.explode(
+            F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(col))
+    else:
+        raise ValueError("freq must be 'month' or 'day'")
+    out = periods.join(aggregated, keys + [col], "left")
+    return out.fillna(fill) if fill else out
+
+
 def monthly_aggregate(df: DataFrame, aggs: list[Column], keys=(), fill: dict | None = None) -> DataFrame:
     """Aggregate sales per (keys, month end) over a gap-free calendar.
 

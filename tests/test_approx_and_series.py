@@ -121,3 +121,19 @@ def test_top_sales_by_locality_uses_partial_limit(spark, sf001):
     assert "WindowGroupLimit" in plan
     ranks = jobs.top_sales_by_locality(spark, sf001).groupBy("locality").agg(F.max("rank").alias("m"))
     assert ranks.where("m > 5").count() == 0
+
+
+def test_fill_calendar_and_union_operator(spark):
+    from deedflow.operators import records
+
+    monthly = spark.createDataFrame(
+        [(dt.date(2023, 1, 31), 2), (dt.date(2023, 4, 30), 1)], "month_end date, sales bigint")
+    filled = trends.fill_calendar(monthly, "month", fill={"sales": 0}).orderBy("month_end").collect()
+    assert [(r.month_end.month, r.sales) for r in filled] == [(1, 2), (2, 0), (3, 0), (4, 1)]
+    daily = spark.createDataFrame([(dt.date(2024, 2, 28), 1.0), (dt.date(2024, 3, 1), 2.0)],
+                                  "contract_date date, median_price double")
+    assert trends.fill_calendar(daily, "day").count() == 3
+    current = spark.createDataFrame([("1", "a")], "property_id string, sale_counter string")
+    archived = spark.createDataFrame([("2",)], "property_id string")
+    stacked = sorted(tuple(r) for r in records.union_layouts(current, archived).collect())
+    assert stacked == [("1", "a", "current"), ("2", None, "archived")]
