@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from deedflow import schema as S
 from deedflow.operators import legal, records
 from deedflow.plans import extract
+from deedflow.sources.tables import spread_small_input
 
 BATCH = "batch_id"
 
@@ -140,11 +141,13 @@ def ingest_release_lines(spark: SparkSession, source: str, work_dir: str, as_of,
     """Append each landing batch's kept sale records and legal records to the tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_small_input(batch).persist()
         kept = extract.sale_outcomes(batch, as_of, earliest).where(F.col("reason").isNull())
         typed = kept.select(*_RECORD_COLUMNS)
         typed.write.mode("overwrite").parquet(f"{work_dir}/records/{BATCH}={batch_id}")
         legal_rows = records.legal_records(batch).select(*_LEGAL_COLUMNS)
         legal_rows.write.mode("overwrite").parquet(f"{work_dir}/legal/{BATCH}={batch_id}")
+        batch.unpersist()
 
     stream = read_line_stream(spark, source, files_per_batch)
     _run(stream, write, f"{work_dir}/checkpoint", output_mode="append")
@@ -191,7 +194,7 @@ def merge_latest_sales(spark: SparkSession, source: str, work_dir: str, as_of, e
     key = records.LEGAL_KEY
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_small_input(batch).persist()
         kept = extract.sale_outcomes(batch, as_of, earliest).where(
             F.col("reason").isNull() & (F.col("layout") == "current")
         )
@@ -202,10 +205,13 @@ def merge_latest_sales(spark: SparkSession, source: str, work_dir: str, as_of, e
         )
         value_cols = [c for c in candidates.columns if c not in key]
         newest = F.max_by(F.struct(*value_cols), F.struct(*legal.LANDED_ORDER)).alias("_v")
+        # Reduce to one row per key first (partial aggregation absorbs hot keys), then
+        # gather each bucket into one task so a version is one file per bucket.
         merged = (
             existing.unionByName(candidates)
             .groupBy(*key).agg(newest)
             .select(*key, "_v.*")
+            .repartition("bucket")
         )
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{versions}/{BATCH}={batch_id}")
         legal_rows = records.legal_records(batch).select(*_LEGAL_COLUMNS)
