@@ -44,13 +44,6 @@ def monthly_calendar(df: DataFrame) -> DataFrame:
     return month_calendar(df).select("month_start", "month_end")
 
 
-def day_calendar(df: DataFrame, date_col: str = "contract_date") -> DataFrame:
-    span = _dated(df, date_col).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return span.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(date_col)
-    )
-
-
 def fill_calendar(aggregated: DataFrame, freq: str = "month", date_col: str | None = None,
                   keys=(), fill: dict | None = None) -> DataFrame:
     """Give a daily or monthly aggregate a row for every period between its first and last.
@@ -80,16 +73,12 @@ def fill_calendar(aggregated: DataFrame, freq: str = "month", date_col: str | No
 def monthly_aggregate(df: DataFrame, aggs: list[Column], keys=(), fill: dict | None = None) -> DataFrame:
     """Aggregate sales per (keys, month end) over a gap-free calendar.
 
-    Empty months get null aggregates unless ``fill`` gives a value for them.
+    The calendar comes from the aggregate's own first and last month, so the sales are
+    scanned once. Empty months get null aggregates unless ``fill`` gives a value.
     """
     keys = list(keys)
-    dated = _dated(df)
-    per_month = dated.groupBy(*keys, F.last_day("contract_date").alias("month_end")).agg(*aggs)
-    calendar = month_calendar(dated, keys=keys).select(*keys, "month_end")
-    out = calendar.join(per_month, keys + ["month_end"], "left")
-    if fill:
-        out = out.fillna(fill)
-    return out
+    per_month = _dated(df).groupBy(*keys, F.last_day("contract_date").alias("month_end")).agg(*aggs)
+    return fill_calendar(per_month, "month", keys=keys, fill=fill)
 
 
 def monthly_median_price(df: DataFrame) -> DataFrame:
@@ -152,8 +141,7 @@ def daily_median_price(df: DataFrame) -> DataFrame:
 
 def daily_median_calendar(df: DataFrame) -> DataFrame:
     """``daily_median_price`` over every day from the first to the last sale."""
-    daily = daily_median_price(df)
-    return day_calendar(df).join(daily, "contract_date", "left").fillna({"sales": 0})
+    return fill_calendar(daily_median_price(df), "day", fill={"sales": 0})
 
 
 def data_horizon(df: DataFrame, days: int = 90) -> DataFrame:
@@ -166,10 +154,11 @@ def data_horizon(df: DataFrame, days: int = 90) -> DataFrame:
 def add_global_position(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add ``_pos``, the 0-based position of each row in ``order``, without one-task windows.
 
-    Rows are range-partitioned and sorted on ``order``; each partition's row count
-    (one small row per partition) gives its starting offset, and a row's position is
-    that offset plus its index inside the sorted partition. Ties are identical rows
-    when ``order`` covers every column, so they are interchangeable.
+    Rows are range-partitioned and sorted on ``order``, numbered inside their partition
+    and checkpointed, so the per-partition counts and the row numbers come from one
+    materialized copy (also after a lost executor). Each partition's count (one small
+    row per partition) gives its starting offset. Ties are identical rows when
+    ``order`` covers every column, so they are interchangeable.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     # Scan position as the last sort key: it lets the range partitioner split a hot
@@ -177,14 +166,16 @@ def add_global_position(df: DataFrame, order: list[Column], partitions: int | No
     salted = df.withColumn("_salt", F.monotonically_increasing_id())
     order = list(order) + [F.col("_salt")]
     ordered = salted.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * F.lit(1 << 33))
-    )
+    local = F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33)
+    tagged = ordered.select(
+        *df.columns, F.spark_partition_id().alias("_part"), local.alias("_local")
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    # One row per partition: a broadcast bounded by the partition count.
     return tagged.join(F.broadcast(offsets), "_part").select(
         *df.columns, (F.col("_offset") + F.col("_local")).alias("_pos")
     )
@@ -194,27 +185,24 @@ def trailing_mean(df: DataFrame, value: str, order: list[Column], rows: int = 45
                   block: int = 1 << 16, out: str = "rolling_mean") -> DataFrame:
     """Mean of ``value`` over each row and the ``rows - 1`` rows before it in ``order``.
 
-    Null for the first ``rows - 1`` rows. Rows are numbered globally, cut into blocks of
-    ``block`` rows, and the last ``rows - 1`` rows of each block are copied into the
-    next one, so each block is windowed independently and in parallel.
+    Null for the first ``rows - 1`` rows. Rows are numbered globally and cut into
+    blocks of ``block`` rows; the last ``rows - 1`` rows of each block also go to the
+    next block (one ``explode``, no second pass), so every block is windowed
+    independently and in parallel, and the copies are dropped afterwards.
     """
     if block < rows:
         raise ValueError("block must hold at least one full window")
     positioned = add_global_position(df, order)
-    blk = F.floor(F.col("_pos") / F.lit(block))
-    own = positioned.withColumn("_blk", blk).withColumn("_copy", F.lit(False))
-    carried = (
-        positioned.where(F.col("_pos") % F.lit(block) >= F.lit(block - (rows - 1)))
-        .withColumn("_blk", blk + 1)
-        .withColumn("_copy", F.lit(True))
-    )
+    own = F.floor(F.col("_pos") / F.lit(block))
+    tail = F.col("_pos") % F.lit(block) >= F.lit(block - (rows - 1))
+    blocks = F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = positioned.withColumn("_own", own).withColumn("_blk", F.explode(blocks))
     w = Window.partitionBy("_blk").orderBy("_pos").rowsBetween(-(rows - 1), 0)
     mean = F.when(F.count(F.lit(1)).over(w) == rows, F.avg(value).over(w))
     return (
-        own.unionByName(carried)
-        .withColumn(out, mean)
-        .where(~F.col("_copy"))
-        .drop("_blk", "_copy", "_pos")
+        spread.withColumn(out, mean)
+        .where(F.col("_blk") == F.col("_own"))
+        .drop("_blk", "_own", "_pos")
     )
 
 
