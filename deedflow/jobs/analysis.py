@@ -181,8 +181,8 @@ def sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.sale_points(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH, rows=45)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
-# the jobs above return; the tests compare each job with its statement.
+# DuckDB statements of what the jobs above return, over the same tables registered as
+# views under their names; the tests compare each job with its statement.
 
 _SEARCH_WHERE = """
     locality IN ('Kestrel Downs', 'Dun Ridge', 'Nettle Park', 'Rushfield', 'Copper Flat',

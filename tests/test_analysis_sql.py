@@ -1,4 +1,4 @@
-"""Each analysis job against its DuckDB reference statement, on the sf0.01 tables."""
+"""Each analysis job against its DuckDB statement, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_statement(spark, sf001, name):
     job = getattr(analysis, name)
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(sf001, CASES[name]))
 
