@@ -153,7 +153,8 @@ def parse_legal_records(split: DataFrame) -> DataFrame:
 
 def legal_records(lines: DataFrame) -> DataFrame:
     """``parse_legal_records`` straight from raw lines."""
-    return parse_legal_records(split_fields(route_records(lines).where(F.col("record_type") == "C")))
+    legal_lines = lines.where(F.col("line").startswith("C;"))
+    return parse_legal_records(split_fields(route_records(legal_lines)))
 
 
 def sale_records(lines: DataFrame, archived_pattern: str = LETTERS_ONLY,
