@@ -16,7 +16,6 @@ doubles a row.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +27,16 @@ from deedflow.sources.tables import spread_small_input
 BATCH = "batch_id"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _file_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,10 +74,9 @@ def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update")
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     full = f"{schema}, {BATCH} bigint"
-    try:
-        return spark.read.schema(full).parquet(folder)
-    except AnalysisException:
+    if _file_status(spark, folder) is None:
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(folder)
 
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str], values: list[str],
