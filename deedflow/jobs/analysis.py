@@ -177,6 +177,10 @@ def market_trend_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.market_trend_by_locality(read_sale_extract(spark, data_dir), P.RUN_DATE)
 
 
+def price_per_sqm_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plans.price_per_sqm_trend(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH)
+
+
 def sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.sale_points(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH, rows=45)
 
@@ -532,3 +536,28 @@ SELECT locality, CAST(count(DISTINCT property_id) AS BIGINT) AS approx_propertie
 FROM sale_extract WHERE locality IS NOT NULL AND property_id IS NOT NULL
 GROUP BY 1
 """
+
+PRICE_PER_SQM_TREND_SQL = f"""
+WITH {_SEARCHED},
+p AS (SELECT contract_date, purchase_price / area AS psm FROM searched
+      WHERE area > 0 AND purchase_price > 0),
+m AS (SELECT last_day(contract_date) AS month_end, count(*) AS sales, median(psm) AS med
+      FROM p GROUP BY 1),
+b AS (SELECT min(contract_date) AS lo, max(contract_date) AS hi FROM p),
+cal AS (
+  SELECT last_day(CAST(g AS DATE)) AS month_end
+  FROM (SELECT unnest(generate_series(CAST(date_trunc('month', lo) AS DATE),
+                                      CAST(date_trunc('month', hi) AS DATE),
+                                      INTERVAL 1 MONTH)) AS g
+        FROM b WHERE lo IS NOT NULL)
+),
+j AS (SELECT cal.month_end, CAST(coalesce(m.sales, 0) AS BIGINT) AS sales,
+             CAST(m.med AS DOUBLE) AS median_price_per_sqm
+      FROM cal LEFT JOIN m USING (month_end))
+SELECT month_end, sales, median_price_per_sqm,
+       CASE WHEN count(median_price_per_sqm) OVER w = 6
+            THEN CAST(median(median_price_per_sqm) OVER w AS DOUBLE) END
+         AS rolling_median_price_per_sqm
+FROM j
+WINDOW w AS (ORDER BY month_end ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+"""

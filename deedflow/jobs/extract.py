@@ -129,6 +129,10 @@ def drop_early_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_early_contracts(typed, P.EARLIEST).select(*PROVENANCE, "property_id", "contract_date")
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.late_arrival_profile(_lines(spark, data_dir), P.RUN_DATE, P.EARLIEST, late_days=90)
+
+
 def recover_valnet_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.recover_valnet_sales(_lines(spark, data_dir), P.RUN_DATE, P.EARLIEST)
 

@@ -66,3 +66,19 @@ def sale_points(sales: DataFrame, criteria: SearchCriteria, rows: int = 45) -> D
         "property_id", "sale_counter", "contract_date", "purchase_price", "zoning", "area",
         "scaled_area", "address", "trend_price",
     )
+
+
+def price_per_sqm_trend(sales: DataFrame, criteria: SearchCriteria) -> DataFrame:
+    """Monthly exact median price per square metre of the search area, with its
+    six-month rolling median, over sales with a positive price and area."""
+    priced = searched_sales(sales, criteria).where(
+        (F.col("area") > 0) & (F.col("purchase_price") > 0)
+    )
+    monthly = trends.monthly_aggregate(
+        priced.withColumn("_psm", F.col("purchase_price") / F.col("area")),
+        [F.count(F.lit(1)).alias("sales"), F.median("_psm").cast("double").alias("median_price_per_sqm")],
+        fill={"sales": 0},
+    )
+    return monthly.withColumn(
+        "rolling_median_price_per_sqm", trends.rolling_median("median_price_per_sqm", 6)
+    ).select("month_end", "sales", "median_price_per_sqm", "rolling_median_price_per_sqm")

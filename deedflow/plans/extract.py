@@ -116,6 +116,24 @@ def district_monthly_volume(lines: DataFrame, districts: DataFrame, as_of, earli
     )
 
 
+def late_arrival_profile(lines: DataFrame, as_of, earliest, late_days: int = 90) -> DataFrame:
+    """How late clean sales land: per contract month, the sales, those landing more than
+    ``late_days`` after the month ended, their share, and the exact median lag in days.
+
+    Sizes the window in which recent months are still incomplete.
+    """
+    kept = sale_outcomes(lines, as_of, earliest).where(F.col("reason").isNull())
+    month_end = F.last_day("contract_date")
+    lag = F.datediff(F.to_date("landed_at"), F.col("contract_date"))
+    late = F.datediff(F.to_date("landed_at"), month_end) > late_days
+    return kept.groupBy(month_end.alias("month_end")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(late).alias("late_sales"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+        F.median(lag).cast("double").alias("median_lag_days"),
+    )
+
+
 def recover_valnet_sales(lines: DataFrame, as_of, earliest) -> DataFrame:
     """Clean rows for archived lines whose source code holds digits (such as VALNET1)."""
     recs = cleaning.type_records(records.recovered_archived_records(lines).where(F.col("parsed")))

@@ -43,6 +43,7 @@ CASES = {
     "rolling_mean_price": analysis.ROLLING_MEAN_PRICE_SQL,
     "sale_points": analysis.SALE_POINTS_SQL,
     "approx_distinct_properties": analysis.APPROX_DISTINCT_PROPERTIES_SQL,
+    "price_per_sqm_trend": analysis.PRICE_PER_SQM_TREND_SQL,
 }
 
 

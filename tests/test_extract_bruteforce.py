@@ -159,3 +159,27 @@ def test_district_monthly_volume_matches_model(spark, case, data_root):
         ["district_code", "month_end", "district_name", "region_name", "sales", "priced_sales"],
         expected,
     ))
+
+
+def test_late_arrival_profile_matches_model(spark, case):
+    data_dir, rows = case
+    groups = collections.defaultdict(list)
+    for (landed_at, _, _, _), line in rows:
+        if not line.startswith("B;"):
+            continue
+        _, rec = linemodel.parse_sale(line)
+        if rec is None or linemodel.outcome(rec, P.RUN_DATE, P.EARLIEST) is not None:
+            continue
+        d = linemodel.to_date(rec["contract_date"])
+        month_end = dt.date(d.year + d.month // 12, d.month % 12 + 1, 1) - dt.timedelta(days=1)
+        groups[month_end].append(((landed_at.date() - d).days, (landed_at.date() - month_end).days > 90))
+    want = []
+    for month_end, items in groups.items():
+        lags = sorted(lag for lag, _ in items)
+        n = len(lags)
+        median = float(lags[n // 2]) if n % 2 else (lags[n // 2 - 1] + lags[n // 2]) / 2
+        late = sum(1 for _, is_late in items if is_late)
+        want.append((month_end, n, late, late / n, median))
+    got = jobs.late_arrival_profile(spark, data_dir)
+    assert_same_rows(spark_rows(got), (
+        ["month_end", "sales", "late_sales", "late_share", "median_lag_days"], want))
