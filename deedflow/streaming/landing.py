@@ -2,9 +2,9 @@
 
 All three streams read the line table as a file stream and run the same per-row
 parsing as the batch extract (it is stateless, so it streams as it is). State lives in
-the checkpoint; results are written by ``foreachBatch`` into one folder per batch id,
-overwritten if a batch is replayed after a failure, so a restart neither loses nor
-doubles a row.
+the checkpoint; results are written by ``foreachBatch`` into one folder per batch id.
+A batch replayed after a failure skips folders it already committed and replaces only
+its own uncommitted writes, so a restart neither loses nor doubles a row.
 
 * ``landing_daily_counts`` and ``monthly_sales_counts`` are aggregations in update
   mode with no watermark: a late row still updates its day or month. Their state is
@@ -54,9 +54,28 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    return _file_status(spark, f"{folder}/_SUCCESS") is not None
+
+
+def _write_batch_output(df: DataFrame, folder: str, partition_by=()) -> None:
+    """Write one batch's output folder exactly once.
+
+    A batch replayed after its output was committed finds the folder's success
+    marker and writes nothing. Only a write of this job's own that failed before
+    committing is replaced.
+    """
+    if _committed(df.sparkSession, folder):
+        return
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+
+
 def _batch_folder_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
+        _write_batch_output(batch, f"{out_dir}/{BATCH}={batch_id}")
 
     return write
 
@@ -147,9 +166,9 @@ def ingest_release_lines(spark: SparkSession, source: str, work_dir: str, as_of,
         batch = spread_small_input(batch).persist()
         kept = extract.sale_outcomes(batch, as_of, earliest).where(F.col("reason").isNull())
         typed = kept.select(*_RECORD_COLUMNS)
-        typed.write.mode("overwrite").parquet(f"{work_dir}/records/{BATCH}={batch_id}")
+        _write_batch_output(typed, f"{work_dir}/records/{BATCH}={batch_id}")
         legal_rows = records.legal_records(batch).select(*_LEGAL_COLUMNS)
-        legal_rows.write.mode("overwrite").parquet(f"{work_dir}/legal/{BATCH}={batch_id}")
+        _write_batch_output(legal_rows, f"{work_dir}/legal/{BATCH}={batch_id}")
         batch.unpersist()
 
     stream = read_line_stream(spark, source, files_per_batch)
@@ -216,9 +235,9 @@ def merge_latest_sales(spark: SparkSession, source: str, work_dir: str, as_of, e
             .select(*key, "_v.*")
             .repartition("bucket")
         )
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{versions}/{BATCH}={batch_id}")
+        _write_batch_output(merged, f"{versions}/{BATCH}={batch_id}", partition_by=["bucket"])
         legal_rows = records.legal_records(batch).select(*_LEGAL_COLUMNS)
-        legal_rows.write.mode("overwrite").parquet(f"{work_dir}/legal/{BATCH}={batch_id}")
+        _write_batch_output(legal_rows, f"{work_dir}/legal/{BATCH}={batch_id}")
         batch.unpersist()
 
     stream = read_line_stream(spark, source, files_per_batch)
