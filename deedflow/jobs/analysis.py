@@ -181,6 +181,10 @@ def price_per_sqm_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.price_per_sqm_trend(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH)
 
 
+def resale_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.resale_intervals(read_sale_extract(spark, data_dir))
+
+
 def sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.sale_points(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH, rows=45)
 
@@ -561,3 +565,21 @@ SELECT month_end, sales, median_price_per_sqm,
 FROM j
 WINDOW w AS (ORDER BY month_end ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
 """
+
+RESALE_INTERVALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT property_id, contract_date, purchase_price FROM sale_extract
+  WHERE property_id IS NOT NULL AND contract_date IS NOT NULL
+),
+o AS (
+  SELECT *, lag(contract_date) OVER w AS previous_contract_date,
+         lag(purchase_price) OVER w AS previous_price,
+         row_number() OVER w AS n
+  FROM s
+  WINDOW w AS (PARTITION BY property_id ORDER BY contract_date, purchase_price NULLS FIRST)
+)
+SELECT property_id, contract_date, purchase_price, previous_contract_date, previous_price,
+       CAST(contract_date - previous_contract_date AS INTEGER) AS days_since_previous,
+       purchase_price - previous_price AS price_change
+FROM o WHERE n > 1
+"""

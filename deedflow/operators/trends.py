@@ -206,6 +206,53 @@ def trailing_mean(df: DataFrame, value: str, order: list[Column], rows: int = 45
     )
 
 
+def previous_row(df: DataFrame, order: list[Column], group: list[str], cols: list[str],
+                 block: int = 1 << 16) -> DataFrame:
+    """Add ``previous_<col>`` from the row before in ``order`` when it has the same ``group``.
+
+    A lag per group that never gathers a group in one task: rows are numbered in one
+    global order (``order`` must start with the ``group`` columns), cut into blocks,
+    and the last row of each block is also sent to the next block.
+    """
+    positioned = add_global_position(df, order)
+    own = F.floor(F.col("_pos") / F.lit(block))
+    tail = F.col("_pos") % F.lit(block) == F.lit(block - 1)
+    blocks = F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = positioned.withColumn("_own", own).withColumn("_blk", F.explode(blocks))
+    w = Window.partitionBy("_blk").orderBy("_pos")
+    same = F.lit(True)
+    for g in group:
+        same = same & F.lag(F.col(g)).over(w).eqNullSafe(F.col(g))
+    prev = {f"previous_{c}": F.when(same, F.lag(F.col(c)).over(w)) for c in cols}
+    return (
+        spread.withColumns(prev)
+        .where(F.col("_blk") == F.col("_own"))
+        .drop("_blk", "_own", "_pos")
+    )
+
+
+def resale_intervals(df: DataFrame) -> DataFrame:
+    """Consecutive distinct sales of each property: days between them and price change.
+
+    Sales are distinct (property, contract date, price) triples with a known date; the
+    first sale of a property has no row.
+    """
+    sales = (
+        df.where(F.col("property_id").isNotNull() & F.col("contract_date").isNotNull())
+        .select("property_id", "contract_date", "purchase_price")
+        .distinct()
+    )
+    order = [F.col("property_id").asc(), F.col("contract_date").asc(),
+             F.col("purchase_price").asc_nulls_first()]
+    with_prev = previous_row(sales, order, ["property_id"], ["contract_date", "purchase_price"])
+    return with_prev.where(F.col("previous_contract_date").isNotNull()).select(
+        "property_id", "contract_date", "purchase_price", "previous_contract_date",
+        F.col("previous_purchase_price").alias("previous_price"),
+        F.datediff("contract_date", "previous_contract_date").alias("days_since_previous"),
+        (F.col("purchase_price") - F.col("previous_purchase_price")).alias("price_change"),
+    )
+
+
 def rolling_mean_price(df: DataFrame, rows: int = 45, block: int = 1 << 16) -> DataFrame:
     """Trailing mean price of the last ``rows`` sales in contract-date order.
 

@@ -44,6 +44,7 @@ CASES = {
     "sale_points": analysis.SALE_POINTS_SQL,
     "approx_distinct_properties": analysis.APPROX_DISTINCT_PROPERTIES_SQL,
     "price_per_sqm_trend": analysis.PRICE_PER_SQM_TREND_SQL,
+    "resale_intervals": analysis.RESALE_INTERVALS_SQL,
 }
 
 

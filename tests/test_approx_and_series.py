@@ -137,3 +137,15 @@ def test_fill_calendar_and_union_operator(spark):
     archived = spark.createDataFrame([("2",)], "property_id string")
     stacked = sorted(tuple(r) for r in records.union_layouts(current, archived).collect())
     assert stacked == [("1", "a", "current"), ("2", None, "archived")]
+
+
+def test_previous_row_across_small_blocks(spark, sf001):
+    sales = read_sale_extract(spark, sf001)
+    small = trends.resale_intervals(sales)
+    import deedflow.operators.trends as t
+
+    rows = sales.where("property_id IS NOT NULL AND contract_date IS NOT NULL").select(
+        "property_id", "contract_date", "purchase_price").distinct()
+    order = [F.col("property_id"), F.col("contract_date"), F.col("purchase_price").asc_nulls_first()]
+    tiny_blocks = t.previous_row(rows, order, ["property_id"], ["contract_date"], block=2)
+    assert tiny_blocks.where("previous_contract_date IS NOT NULL").count() == small.count()
