@@ -43,13 +43,11 @@ def split_semicolons(line: Column) -> Column:
     return F.split(line, ";", -1)
 
 
-def title_case(c: Column) -> Column:
-    """Python's str.title(): a cased letter after any non-cased character starts a word.
+# Text made only of cased letters and plain spaces: words start only after a space.
+_LETTERS_AND_SPACES = r"^[\p{IsUppercase}\p{IsLowercase}\p{Lt} ]*\z"
 
-    Lower-cases the text, cuts it before every word start and upper-cases the first
-    character of each piece. Unlike ``initcap`` this gives ``O'Connor``,
-    ``Brighton-Le-Sands`` and ``3Rd``. Null stays null and empty stays empty.
-    """
+
+def _title_case_general(c: Column) -> Column:
     pieces = F.split(F.lower(c), _WORD_START, -1)
     capitalised = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))
@@ -57,5 +55,17 @@ def title_case(c: Column) -> Column:
     return F.array_join(capitalised, "")
 
 
+def title_case(c: Column) -> Column:
+    """Python's str.title(): a cased letter after any non-cased character starts a word.
+
+    Lower-cases the text, cuts it before every word start and upper-cases the first
+    character of each piece. Unlike ``initcap`` this gives ``O'Connor``,
+    ``Brighton-Le-Sands`` and ``3Rd``. Text of only letters and plain spaces, the
+    common case, has words only at spaces, where ``initcap`` gives the same result
+    at half the cost. Null stays null and empty stays empty.
+    """
+    return F.when(c.rlike(_LETTERS_AND_SPACES), F.initcap(c)).otherwise(_title_case_general(c))
+
+
 def empty_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
