@@ -10,7 +10,6 @@ sorted order, so it never funnels all sales into one task.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.barrier import materialize_columns
 from deedflow.operators import cleaning, legal, records
 from deedflow.operators.cleaning import conform_columns, normalise_records, rejection_reason
+from deedflow.schema import SALE_COLUMNS
 from deedflow.sources.publish import write_table
 
 
@@ -148,7 +149,7 @@ def upsert_latest_sales(cleaned_current: DataFrame, order=legal.LANDED_ORDER) ->
     read-order columns. ``max_by`` combines map-side, so a hot key costs one row per
     task in the shuffle.
     """
-    value_cols = ["district_code"] + [c for c in cleaning.CLEAN_SALES.fieldNames()]
+    value_cols = ["district_code", *SALE_COLUMNS]
     latest = F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_v")
     return cleaned_current.groupBy(*records.LEGAL_KEY).agg(latest).select("_v.*")
 
