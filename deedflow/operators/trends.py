@@ -4,13 +4,13 @@ Plan shape: one partial aggregation of the sale rows by day or month (the only s
 whose cost grows with the data), a gap-free calendar generated from the min/max dates,
 a join of the two small results, and windows over the resulting series. A monthly
 series has a few hundred rows per key, so its windows are cheap. The only window over
-individual sales, ``rolling_mean_price``, runs in fixed-size blocks of a globally
-sorted order, so it never funnels all sales into one task.
+individual sales, ``rolling_mean_price``, and the per-property lag of
+``resale_intervals`` run in fixed-size blocks of one global order, so neither funnels
+all sales, or all sales of a hot property, into one task.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
