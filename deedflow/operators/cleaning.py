@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.calendar import as_date
 from deedflow.functions.text import empty_to_null, title_case
-from deedflow.functions.values import to_date_yyyymmdd, to_double_strict, to_int_strict
+from deedflow.functions.values import (
+    normalize_day_month_year, to_date_yyyymmdd, to_double_strict, to_int_strict,
+)
 from deedflow.schema import CLEAN_SALES, TITLE_CASE_COLUMNS
 
 DATE_COLUMNS = ["contract_date", "settlement_date"]
@@ -24,6 +26,11 @@ AFTER_AS_OF = "after_as_of"
 BEFORE_EARLIEST = "before_earliest"
 
 
+def normalize_archived_date(df: DataFrame, col: str = "contract_date") -> DataFrame:
+    """Rewrite ``D/M/YYYY`` contract dates as ``YYYYMMDD``; other text passes through."""
+    return df.withColumn(col, normalize_day_month_year(F.col(col)))
+
+
 def coerce_dates(df: DataFrame) -> DataFrame:
     """Contract and settlement dates from ``YYYYMMDD`` text; anything invalid is null."""
     return df.withColumns({c: to_date_yyyymmdd(F.col(c)) for c in DATE_COLUMNS})
