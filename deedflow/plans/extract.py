@@ -7,7 +7,7 @@ Plan shape, for one run over all landed lines:
 * one partial aggregation of the ``C`` lines into the legal-description lookup, which
   leaves the lookup hash-partitioned on the sale key;
 * one left join of the kept records to the lookup (only the record side shuffles;
-  AQE splits a hot key on that side);
+  a hot district spreads because the key also holds property id and sale counter);
 * a final narrow stage: hectares, title case, empty-to-null, fixed 20 columns.
 
 Counts for the audit, the per-file report and the reject table come from the same
