@@ -6,8 +6,9 @@ Plan shape, for one run over all landed lines:
   values and decide each line's fate (``sale_outcomes``);
 * one partial aggregation of the ``C`` lines into the legal-description lookup, which
   leaves the lookup hash-partitioned on the sale key;
-* one left join of the kept records to the lookup (only the record side shuffles;
-  a hot district spreads because the key also holds property id and sale counter);
+* one left join of the kept records to the lookup (only the record side shuffles);
+  the writing job first stores the kept records and joins the few hot sale keys
+  apart, against a broadcast of their descriptions;
 * a final narrow stage: hectares, title case, empty-to-null, fixed 20 columns.
 
 Counts for the audit, the per-file report and the reject table come from the same
@@ -38,9 +39,9 @@ def sale_outcomes(lines: DataFrame, as_of, earliest, filter_future: bool = True,
     return materialize_columns(typed.withColumn("reason", reason))
 
 
-def attach_and_finish(kept: DataFrame, lookup: DataFrame, keep=()) -> DataFrame:
+def attach_and_finish(kept: DataFrame, lookup: DataFrame, keep=(), hot: DataFrame | None = None) -> DataFrame:
     """Legal descriptions for current records, then hectares, title case and nulls."""
-    joined = legal.attach_legal_description(kept, lookup)
+    joined = legal.attach_legal_description(kept, lookup, hot)
     text = F.when(F.col("layout") == "current", F.col("_lk_text")).otherwise(F.col("legal_description"))
     finished = normalise_records(joined.withColumn("legal_description", text).drop("_lk_text"))
     return conform_columns(finished, typed=True, keep=keep)
@@ -155,15 +156,19 @@ def upsert_latest_sales(cleaned_current: DataFrame, order=legal.LANDED_ORDER) ->
 
 
 def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_future: bool = True,
-                        filter_early: bool = True, order=legal.LANDED_ORDER) -> tuple[DataFrame, DataFrame]:
+                        filter_early: bool = True, order=legal.LANDED_ORDER,
+                        hot_min_rows: int = 1_000_000, hot_top: int = 64) -> tuple[DataFrame, DataFrame]:
     """Write the clean table to ``out_dir/sales`` and its audit counts to ``out_dir/audit``.
 
-    The audit is observed while the table is written, so the lines are scanned once
-    for both. Returns the two tables read back.
+    The kept records are first written to ``out_dir/records``, with the audit counts
+    observed during that write, so the lines are parsed once. From the stored records
+    the few hot sale keys (``legal.hot_keys``) are found and joined apart, so no key
+    can gather a large share of the records in one task. Returns the clean table and
+    the audit, read back.
     """
     observation = Observation("cleaning_audit")
     outcomes = sale_outcomes(lines, as_of, earliest, filter_future, filter_early,
-                                     all_lines=True)
+                             all_lines=True)
     reason = F.col("reason")
     parsed = F.col("is_sale") & F.col("parsed")
     observed = outcomes.observe(
@@ -174,10 +179,12 @@ def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_
         F.count_if(reason == cleaning.BEFORE_EARLIEST).alias("removed_early"),
         F.count_if(parsed & reason.isNull()).alias("exported"),
     )
-    kept = observed.where(parsed & reason.isNull())
-    lookup = legal.last_legal_description(records.legal_records(lines), order)
-    sales = write_table(attach_and_finish(kept, lookup), f"{out_dir}/sales")
+    kept = observed.where(parsed & reason.isNull()).select("layout", *records.RECORD_COLUMNS)
+    stored = write_table(kept, f"{out_dir}/records")
     counts = observation.get
+    lookup = legal.last_legal_description(records.legal_records(lines), order)
+    hot = legal.hot_keys(stored, hot_min_rows, hot_top)
+    sales = write_table(attach_and_finish(stored, lookup, hot=hot), f"{out_dir}/sales")
     names = ["lines_read", "records_parsed", "removed_future", "removed_early", "exported"]
     audit_rows = lines.sparkSession.createDataFrame(
         [tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names)
