@@ -181,7 +181,7 @@ def current_sales(spark: SparkSession, work_dir: str) -> DataFrame:
     recs = _read_batches(spark, f"{work_dir}/records", _RECORD_SCHEMA).drop(BATCH)
     legal_rows = _read_batches(spark, f"{work_dir}/legal", _LEGAL_SCHEMA).drop(BATCH)
     lookup = legal.last_legal_description(legal_rows)
-    return extract.attach_and_finish(recs, lookup)
+    return extract.attach_and_finish(recs, lookup, hot=legal.hot_keys(recs))
 
 
 def _bucket_of(columns: list[str], buckets: int):
