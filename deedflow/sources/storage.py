@@ -108,8 +108,10 @@ def publish_snapshot(df: DataFrame, root: str, as_of, compression: str = "zstd")
         "snapshot": f"{root.rstrip('/')}/snapshot_date={stamp}",
         "latest": f"{root.rstrip('/')}/latest",
     }
-    for folder in folders.values():
-        df.write.mode("overwrite").option("compression", compression).parquet(folder)
+    df.write.mode("overwrite").option("compression", compression).parquet(folders["snapshot"])
+    # The latest copy is made from the stored snapshot, so the input runs only once.
+    dated = df.sparkSession.read.schema(df.schema).parquet(folders["snapshot"])
+    dated.write.mode("overwrite").option("compression", compression).parquet(folders["latest"])
     return folders
 
 
