@@ -20,65 +20,80 @@ def _searched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_include(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in the example localities, matched exactly."""
     return search.filter_include(read_sale_extract(spark, data_dir), "locality", P.EXAMPLE_LOCALITIES)
 
 
 def filter_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose zoning is not in the excluded list; sales without zoning stay."""
     return search.filter_exclude(read_sale_extract(spark, data_dir), "zoning", P.EXAMPLE_EXCLUDED_ZONINGS)
 
 
 def filter_numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with a post code in the example range; null post codes drop."""
     lo, hi = P.EXAMPLE_POST_CODES
     return search.filter_numeric_range(read_sale_extract(spark, data_dir), "post_code", lo, hi)
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales contracted within the example date range."""
     start, end = P.EXAMPLE_DATE_RANGE
     return search.filter_date_range(read_sale_extract(spark, data_dir), start, end)
 
 
 def search_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example buyer's search area, all criteria combined."""
     return search.search_area(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH)
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole table with missing zoning, area and price filled."""
     return stats.fill_missing(read_sale_extract(spark, data_dir))
 
 
 def zero_price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched sales recorded at a price of zero."""
     return stats.zero_price_sales(_searched(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched sales three or more population deviations from the mean price."""
     return stats.price_outliers(_searched(spark, data_dir), z=3.0)
 
 
 def drop_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched sales within three population deviations of the mean price."""
     return stats.drop_price_outliers(_searched(spark, data_dir), z=3.0)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purposes and zonings of the search area, null included."""
     searched = search.search_area(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH)
     return stats.distinct_values(searched, ("primary_purpose", "zoning"))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types, row count and cell count of the sales table."""
     return stats.table_profile(read_sale_extract(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched sales per 50,000 dollar price bin."""
     return stats.price_histogram(_searched(spark, data_dir), width=50000.0)
 
 
 def median_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median land area of the searched sales."""
     return stats.median_area(_searched(spark, data_dir))
 
 
 def scale_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched sales with their area pulled towards the median for plotting."""
     return stats.scale_area(_searched(spark, data_dir))
 
 
 def address_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-line address for every sale."""
     sales = read_sale_extract(spark, data_dir)
     return stats.with_address(sales).select(
         "property_id", "sale_counter", "house_number", "street_name", "locality", "address"
@@ -86,34 +101,42 @@ def address_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most expensive searched sales."""
     return stats.top_sales(_searched(spark, data_dir), k=5)
 
 
 def top_sales_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most expensive sales of every locality."""
     return stats.top_sales_by_locality(read_sale_extract(spark, data_dir), k=5)
 
 
 def locality_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced sales, median, lowest and highest price per locality and year."""
     return stats.locality_price_summary(read_sale_extract(spark, data_dir))
 
 
 def sales_by_zone_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced sales and median price per zone class and year."""
     return stats.sales_by_zone_class(read_sale_extract(spark, data_dir), read_zone_codes(spark, data_dir))
 
 
 def duplicate_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows that occur more than once, with their copy count."""
     return stats.duplicate_sale_report(read_sale_extract(spark, data_dir))
 
 
 def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct properties sold per locality."""
     return stats.approx_distinct_properties(read_sale_extract(spark, data_dir))
 
 
 def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price deciles per contract year from a quantile sketch."""
     return stats.approx_price_deciles(read_sale_extract(spark, data_dir), accuracy=10000)
 
 
 def approx_monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate monthly median price over a gap-free calendar."""
     sales = read_sale_extract(spark, data_dir)
     return trends.monthly_aggregate(
         sales,
@@ -122,70 +145,86 @@ def approx_monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median searched price per contract date."""
     return trends.daily_median_price(_searched(spark, data_dir))
 
 
 def daily_median_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily median searched price with empty days present."""
     return trends.daily_median_calendar(_searched(spark, data_dir))
 
 
 def data_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest searched contract date and the date 90 days before it."""
     return trends.data_horizon(_searched(spark, data_dir), days=90)
 
 
 def rolling_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing mean price of the last 45 searched sales."""
     return trends.rolling_mean_price(_searched(spark, data_dir), rows=45).select(
         "property_id", "sale_counter", "contract_date", "purchase_price", "rolling_mean_price"
     )
 
 
 def monthly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month spanned by the table's contract dates."""
     return trends.monthly_calendar(read_sale_extract(spark, data_dir))
 
 
 def monthly_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact monthly median price, empty months null."""
     return trends.monthly_median_price(read_sale_extract(spark, data_dir))
 
 
 def monthly_sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced sales per month, empty months zero."""
     return trends.monthly_sales_volume(read_sale_extract(spark, data_dir))
 
 
 def monthly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median and mean price side by side."""
     return trends.monthly_price_stats(read_sale_extract(spark, data_dir))
 
 
 def rolling_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month rolling median of the monthly medians."""
     return trends.rolling_median_price(monthly_median_price(spark, data_dir), months=6)
 
 
 def rolling_median_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month rolling median of the monthly sales counts."""
     return trends.rolling_median_volume(monthly_sales_volume(spark, data_dir), months=6)
 
 
 def flag_provisional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months ending after the run date's provisional cutoff."""
     return trends.flag_provisional(monthly_calendar(spark, data_dir), P.RUN_DATE).select(
         "month_end", "cutoff", "provisional"
     )
 
 
 def market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend of the example search area (the flagship report)."""
     return plans.market_trend(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH, P.RUN_DATE)
 
 
 def market_trend_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend of every locality at once."""
     return plans.market_trend_by_locality(read_sale_extract(spark, data_dir), P.RUN_DATE)
 
 
 def price_per_sqm_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median price per square metre of the search area."""
     return plans.price_per_sqm_trend(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH)
 
 
 def resale_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and price change between consecutive sales of each property."""
     return trends.resale_intervals(read_sale_extract(spark, data_dir))
 
 
 def sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per searched sale: plotting values and the 45-sale trend price."""
     return plans.sale_points(read_sale_extract(spark, data_dir), P.EXAMPLE_SEARCH, rows=45)
 
 

@@ -19,24 +19,29 @@ def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip-named files directly inside a landing drop folder."""
     return _scanned(spark, data_dir).select("path", "archive", "drop_id", "length")
 
 
 def select_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed releases due for ingest by the release calendar."""
     return archives.select_releases(
         _scanned(spark, data_dir), P.RUN_DATE, P.YEARS_TO_COLLECT, P.RECENT_DAYS_TO_EXCLUDE
     )
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The .dat members of every listed zip, with size and UTF-8 validity."""
     return archives.expand_archives(archives.unpack_archives(_scanned(spark, data_dir), with_lines=False))
 
 
 def decode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered text lines of every valid member."""
     return archives.decode_lines(archives.unpack_archives(_scanned(spark, data_dir)))
 
 
 def quarantine_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and members the extract cannot read, written as a reject table."""
     unpacked = archives.unpack_archives(_scanned(spark, data_dir), with_lines=False)
     rejects = archives.quarantine_inputs(unpacked)
     return write_table(rejects, new_work_dir(spark, "quarantine_inputs"))
