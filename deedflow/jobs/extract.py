@@ -149,6 +149,13 @@ def drop_early_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*PROVENANCE, "property_id", "contract_date")
 
 
+def sales_by_district_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced clean sales and exact median price per region and contract year."""
+    return extract.sales_by_region(
+        _lines(spark, data_dir), read_districts(spark, data_dir), P.RUN_DATE, P.EARLIEST
+    )
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late clean sales land after their contract month."""
     return extract.late_arrival_profile(_lines(spark, data_dir), P.RUN_DATE, P.EARLIEST, late_days=90)

@@ -118,6 +118,26 @@ def district_monthly_volume(lines: DataFrame, districts: DataFrame, as_of, earli
     )
 
 
+def sales_by_region(lines: DataFrame, districts: DataFrame, as_of, earliest) -> DataFrame:
+    """Priced clean sales and their exact median price per region and contract year.
+
+    Needs no legal descriptions, so it skips the lookup join. The district table is a
+    small fixed dimension that Catalyst broadcasts from its measured size; a district
+    missing from it gives a null region, which forms its own group.
+    """
+    kept = sale_outcomes(lines, as_of, earliest).where(
+        F.col("reason").isNull() & F.col("purchase_price").isNotNull()
+    )
+    regions = districts.select("district_code", "region_name")
+    joined = kept.select("district_code", "contract_date", "purchase_price").join(
+        regions, "district_code", "left"
+    )
+    return joined.groupBy("region_name", F.year("contract_date").alias("contract_year")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.median("purchase_price").cast("double").alias("median_price"),
+    )
+
+
 def late_arrival_profile(lines: DataFrame, as_of, earliest, late_days: int = 90) -> DataFrame:
     """How late clean sales land: per contract month, the sales, those landing more than
     ``late_days`` after the month ended, their share, and the exact median lag in days.

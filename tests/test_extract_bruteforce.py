@@ -183,3 +183,29 @@ def test_late_arrival_profile_matches_model(spark, case):
     got = jobs.late_arrival_profile(spark, data_dir)
     assert_same_rows(spark_rows(got), (
         ["month_end", "sales", "late_sales", "late_share", "median_lag_days"], want))
+
+
+def test_sales_by_district_region_matches_model(spark, case):
+    data_dir, rows = case
+    regions = {r.district_code: r.region_name
+               for r in spark.read.parquet(f"{data_dir}/districts.parquet").collect()}
+    groups = collections.defaultdict(list)
+    for _, line in rows:
+        if not line.startswith("B;"):
+            continue
+        _, rec = linemodel.parse_sale(line)
+        if rec is None or linemodel.outcome(rec, P.RUN_DATE, P.EARLIEST) is not None:
+            continue
+        price = linemodel.to_float(rec["purchase_price"])
+        if price is None:
+            continue
+        year = linemodel.to_date(rec["contract_date"]).year
+        groups[(regions.get(rec["district_code"]), year)].append(price)
+    want = []
+    for key, prices in groups.items():
+        prices.sort()
+        n = len(prices)
+        median = prices[n // 2] if n % 2 else (prices[n // 2 - 1] + prices[n // 2]) / 2
+        want.append(key + (n, median))
+    got = jobs.sales_by_district_region(spark, data_dir)
+    assert_same_rows(spark_rows(got), (["region_name", "contract_year", "sales", "median_price"], want))
