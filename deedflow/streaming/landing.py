@@ -25,6 +25,9 @@ from deedflow.plans import extract
 from deedflow.sources.tables import spread_small_input
 
 BATCH = "batch_id"
+# Landed files per micro-batch: bounds the work and memory of one batch, however
+# much has landed since the last run.
+FILES_PER_BATCH = 1000
 
 
 def _file_status(spark: SparkSession, path: str):
@@ -39,7 +42,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream the line table at ``path``: a folder that files land in, or a single file.
 
     New files in the folder are picked up in modification-time order; with
@@ -124,7 +127,7 @@ def monthly_clean_counts(lines: DataFrame, as_of, earliest) -> DataFrame:
 
 
 def landing_daily_counts(spark: SparkSession, source: str, work_dir: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Run the landing monitor over everything available and return its final counts."""
     counts = daily_landing_counts(read_line_stream(spark, source, files_per_batch))
     _run(counts, _batch_folder_writer(f"{work_dir}/result"), f"{work_dir}/checkpoint")
@@ -135,7 +138,7 @@ def landing_daily_counts(spark: SparkSession, source: str, work_dir: str,
 
 
 def monthly_sales_counts(spark: SparkSession, source: str, work_dir: str, as_of, earliest,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Run the monthly clean-sales counter over everything available; return its counts."""
     counts = monthly_clean_counts(read_line_stream(spark, source, files_per_batch), as_of, earliest)
     _run(counts, _batch_folder_writer(f"{work_dir}/result"), f"{work_dir}/checkpoint")
@@ -159,7 +162,7 @@ _LEGAL_COLUMNS = [c.split(" ")[0] for c in _LEGAL_SCHEMA.split(", ")]
 
 
 def ingest_release_lines(spark: SparkSession, source: str, work_dir: str, as_of, earliest,
-                         files_per_batch: int | None = None) -> None:
+                         files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Append each landing batch's kept sale records and legal records to the tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -202,7 +205,7 @@ def _newest_versions(spark: SparkSession, folder: str, below: int | None = None)
 
 
 def merge_latest_sales(spark: SparkSession, source: str, work_dir: str, as_of, earliest,
-                       buckets: int = 64, files_per_batch: int | None = None) -> None:
+                       buckets: int = 64, files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Merge each landing batch into a keyed table of the newest current-layout sales.
 
     The table is hash-bucketed on the sale key. A batch rewrites only the buckets its
