@@ -65,7 +65,7 @@ CLEAN_SALES = T.StructType([
 
 SALE_COLUMNS = [f.name for f in CLEAN_SALES.fields]
 
-# Column headers of the published CSV, in the same order as ``SALE_COLUMNS``.
+# Column headers of the published extract's CSV, in the same order as ``SALE_COLUMNS``.
 CSV_HEADERS = [
     "Property ID", "Sale counter", "Download date / time", "Property name",
     "Property unit number", "Property house number", "Property street name",
@@ -80,6 +80,3 @@ TITLE_CASE_COLUMNS = ["property_name", "street_name", "locality", "primary_purpo
 
 # Provenance carried by every line-derived row.
 PROVENANCE = ["archive", "member", "line_no", "landed_at"]
-
-# Parsed sale record: district plus the 20 clean columns, all still text.
-RECORD_TEXT_COLUMNS = ["district_code"] + SALE_COLUMNS

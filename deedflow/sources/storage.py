@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.calendar import as_date
 from deedflow.functions.text import empty_to_null
 from deedflow.functions.values import to_double_strict, to_int_strict
-from deedflow.schema import CLEAN_SALES, SALE_COLUMNS
+from deedflow.schema import CLEAN_SALES, CSV_HEADERS, SALE_COLUMNS
 
 _SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
@@ -50,12 +50,21 @@ def _csv_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_sales_csv(df: DataFrame, path: str, compression: str | None = None) -> bool:
-    """Write the clean table as CSV to a new folder; writes nothing for an empty table."""
+def write_sales_csv(df: DataFrame, path: str, compression: str | None = None,
+                    published_headers: bool = False) -> bool:
+    """Write the clean table as CSV to a new folder; writes nothing for an empty table.
+
+    The header holds the column names, or with ``published_headers`` the headers of
+    the published extract (``Property ID``, ...). Reading back is by position, so
+    either header loads with ``read_sales_csv``.
+    """
     if df.isEmpty():
         return False
+    text = _csv_text(df)
+    if published_headers:
+        text = text.toDF(*CSV_HEADERS)
     writer = (
-        _csv_text(df).write.mode("errorifexists")
+        text.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')

@@ -74,3 +74,14 @@ def test_snapshot_same_day_replaces_other_days_kept(spark, sf001, scratch):
     assert storage.read_snapshot(spark, empty["latest"]).count() == 0
     assert storage.read_snapshot(spark, empty["snapshot"]).count() == 0
     assert storage.read_snapshot(spark, first["snapshot"]).count() == 10
+
+
+def test_published_headers_load_by_position(spark, scratch):
+    df = _odd_rows(spark)
+    folder = f"{scratch}/published_csv"
+    assert storage.write_sales_csv(df, folder, published_headers=True)
+    first = sorted(f for f in os.listdir(folder) if f.startswith("part-"))[0]
+    assert open(os.path.join(folder, first)).readline().startswith('"Property ID","Sale counter"')
+    back = storage.read_sales_csv(spark, folder)
+    expected = _expected_after_csv(df)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
