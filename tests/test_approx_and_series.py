@@ -149,3 +149,22 @@ def test_previous_row_across_small_blocks(spark, sf001):
     order = [F.col("property_id"), F.col("contract_date"), F.col("purchase_price").asc_nulls_first()]
     tiny_blocks = t.previous_row(rows, order, ["property_id"], ["contract_date"], block=2)
     assert tiny_blocks.where("previous_contract_date IS NOT NULL").count() == small.count()
+
+
+def test_trailing_mean_matches_python_for_random_blocks(spark):
+    import random
+
+    rng = random.Random(7)
+    for _ in range(4):
+        n = rng.randint(40, 260)
+        block = rng.choice([45, 46, 50, 64, 97, 300])
+        rows = 3 if n < 45 else 45
+        values = [float(rng.randint(0, 9)) for _ in range(n)]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v double")
+        got = trends.trailing_mean(df, "v", [F.col("k")], rows=rows, block=block, out="m")
+        by_key = {r.k: r.m for r in got.collect()}
+        for i in range(n):
+            want = None if i < rows - 1 else sum(values[i - rows + 1:i + 1]) / rows
+            assert (by_key[i] is None) == (want is None)
+            if want is not None:
+                assert abs(by_key[i] - want) < 1e-9
