@@ -48,17 +48,17 @@ _LETTERS_AND_SPACES = r"^[\p{IsUppercase}\p{IsLowercase}\p{Lt} ]*\z"
 
 
 def _title_case_general(c: Column) -> Column:
+    # Each piece starts at a word start and holds no space before a letter, so
+    # ``initcap`` title-cases exactly its first character (with the title-case
+    # mapping, so a ligature such as dz becomes Dz, as in Python).
     pieces = F.split(F.lower(c), _WORD_START, -1)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))
-    )
-    return F.array_join(capitalised, "")
+    return F.array_join(F.transform(pieces, F.initcap), "")
 
 
 def title_case(c: Column) -> Column:
     """Python's str.title(): a cased letter after any non-cased character starts a word.
 
-    Lower-cases the text, cuts it before every word start and upper-cases the first
+    Lower-cases the text, cuts it before every word start and title-cases the first
     character of each piece. Unlike ``initcap`` this gives ``O'Connor``,
     ``Brighton-Le-Sands`` and ``3Rd``. Text of only letters and plain spaces, the
     common case, has words only at spaces, where ``initcap`` gives the same result

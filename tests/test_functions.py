@@ -16,7 +16,7 @@ from deedflow.functions.values import (
 )
 from deedflow.sources.storage import plain_decimal
 
-TEXT = st.text(alphabet=st.sampled_from(list("abcXYZ \u00e9\u00c9'-3 ;\t\u00a0\u2003\x1cOo\u00fc")), max_size=20)
+TEXT = st.text(alphabet=st.sampled_from(list("abcXYZ \u00e9\u00c9'-3 ;\t\u00a0\u2003\x1cOo\u00fc\u01c6\u01c4")), max_size=20)
 
 
 def _apply(spark, values, expr):
