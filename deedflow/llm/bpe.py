@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from array import array
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -25,6 +28,7 @@ from deedflow.llm.columns import add_columns
 
 #: How byte-level vocabularies cut text into words before merging.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+TWO_SPACES = re.compile(r"\s\s")
 #: Words remembered per Python worker; longer words are encoded anew each time.
 CACHED_WORDS, CACHED_LENGTH = 400_000, 64
 
@@ -36,6 +40,22 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """A function's results by argument; emptied when full, and long arguments are not kept."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, argument: str) -> bytes:
+        result = self.compute(argument)
+        if len(argument) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[argument] = result
+        return result
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary read from the text of its JSON file."""
 
@@ -61,7 +81,8 @@ class ByteBpe:
             self.automaton.add_word(raw, (len(raw), token))
         self.automaton.make_automaton()
         self.neighbours: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered(lambda word: array("i", self.encode_word(word.encode())).tobytes())
+        self.after_blank = Remembered(lambda part: self._split_and_encode(" " + part))
         self.find_words = regex.compile(WORD).findall
         self.specials = regex.compile(
             "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) or r"(?!)"
@@ -99,45 +120,55 @@ class ByteBpe:
                 y, latest = y_start, y_rank
 
     def encode_word(self, word: bytes) -> list[int]:
-        last = [(0, -1)] * (len(word) + 1)  # per prefix: length and id of its last token
-        done = 0
+        last = [-1] * (len(word) + 1)  # the last token of every prefix
+        lengths = [0] * (len(word) + 1)
+        known, done = self.neighbours, 0
         for end, (length, token) in self.automaton.iter(word.decode("latin-1")):
-            end += 1
-            start = end - length
-            if end > done and (not start or self.may_touch(last[start][1], token)):
-                last[end] = length, token
-                done = end
+            if end < done:
+                continue  # this prefix has its token
+            start = end + 1 - length
+            if start:
+                before = last[start]
+                fits = known.get((before, token))
+                if not (self.may_touch(before, token) if fits is None else fits):
+                    continue
+            done = end + 1
+            last[done], lengths[done] = token, length
         ids = []
         at = len(word)
         while at:
-            length, token = last[at]
-            ids.append(token)
-            at -= length
-        return ids[::-1]
-
-    def _word_ids(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            ids = np.array(self.encode_word(word.encode()), np.int32).tobytes()
-            if len(word) <= CACHED_LENGTH:
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                self.words[word] = ids
+            ids.append(last[at])
+            at -= lengths[at]
+        ids.reverse()
         return ids
 
+    def _split_and_encode(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.find_words(text)))
+
+    def _encode_plain(self, text: str) -> bytes:
+        """Ids of a text without special tokens.
+
+        Where white space never comes twice in a row, each blank starts a new word, so that
+        the parts between blanks can be remembered whole.
+        """
+        if TWO_SPACES.search(text):
+            return self._split_and_encode(text)
+        first, *others = text.split(" ")
+        return self._split_and_encode(first) + b"".join(map(self.after_blank.__getitem__, others))
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; a special token's own text becomes its id."""
         parts, start = [], 0
         for found in self.specials.finditer(text):
-            parts += map(self._word_ids, self.find_words(text[start:found.start()]))
+            parts.append(self._encode_plain(text[start:found.start()]))
             parts.append(np.int32(self.special[found.group()]).tobytes())
             start = found.end()
-        parts += map(self._word_ids, self.find_words(text[start:] if start else text))
+        parts.append(self._encode_plain(text[start:]))
         return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that form no UTF-8 become replacement characters."""
-        return b"".join([self.token_bytes[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
 _loaded: dict[int, ByteBpe] = {}
