@@ -22,7 +22,7 @@ from deedflow.llm.wordhash import scramble
 from deedflow.session import new_work_dir
 from deedflow.sources.publish import write_table
 
-#: A word's features are the hashes of its first 4 to 9 bytes and of the whole word.
+#: A word's features are the hashes of its first 4 to 9 bytes, and of the whole word up to 9.
 STEMS = range(4, 10)
 BUCKETS = 1 << 20
 _seed = np.random.default_rng(7)
@@ -36,28 +36,22 @@ SURPRISE = 20
 
 
 def stem_buckets(text: str) -> np.ndarray:
-    """The distinct hash buckets of all word stems and words of a text."""
+    """The hash buckets of all word stems and short words of a text, with repeats."""
     raw = text.lower().encode("utf-8", "replace")
-    found = []
+    found = [np.empty(0, np.uint64)]
     for start in range(0, len(raw), BLOCK):  # words cut by a block's edge count in pieces
         data = np.frombuffer(raw, np.uint8, min(BLOCK, len(raw) - start), start)
         edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False, append=False))
         starts, lengths = edges[::2], edges[1::2] - edges[::2]
         running = np.zeros(len(starts), np.uint64)
-        for k in range(32):  # longer words count by their first 32 bytes
+        for k in range(STEMS.stop):
             longer = lengths > k
-            if not longer.all():
-                whole = running[~longer]
-                found.append(np.unique(scramble(whole + _PLACE[32 + k])))
-                starts, lengths, running = starts[longer], lengths[longer], running[longer]
-            if not len(starts):
-                break
+            found.append(running[~longer] + _PLACE[32 + k])
+            starts, lengths, running = starts[longer], lengths[longer], running[longer]
             if k in STEMS:
-                found.append(np.unique(scramble(running + np.uint64(k))))
+                found.append(running)
             running = running + _BYTE[data[starts + k]] * _PLACE[k]
-    if not found:
-        return np.empty(0, np.int64)
-    return np.unique(np.concatenate(found) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return (scramble(np.concatenate(found)) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
 def patterns(text: str) -> list[bool]:
@@ -72,7 +66,7 @@ def mine_stems(sample: DataFrame, voters: int) -> list[int]:
         seen = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[toxic, stem_buckets(text)] += 1
+                seen[toxic, np.unique(stem_buckets(text))] += 1
         used = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[1, used]), pa.array(seen[0, used])],
                                          names=["bucket", "toxic", "clean"])
@@ -102,7 +96,7 @@ class Voters:
     def firing(self, text: str) -> np.ndarray:
         places = self.place[stem_buckets(text)]
         first_pattern = self.size - len(patterns(text))
-        return np.concatenate([places[places >= 0], first_pattern + np.flatnonzero(patterns(text))])
+        return np.concatenate([np.unique(places[places >= 0]), first_pattern + np.flatnonzero(patterns(text))])
 
 
 def posterior_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 10) -> np.ndarray:
