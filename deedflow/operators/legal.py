@@ -2,9 +2,8 @@
 
 A sale key is (district, property id, sale counter). Several ``C`` lines may describe
 one key; the one read last replaces the others, even when its text is empty. The
-lookup is built with one partial aggregation (``max_by`` on the read order), which
-leaves it hash-partitioned on the key, so the join that follows shuffles only the sale
-side. Neither side is broadcast: the lookup grows with the sales.
+lookup is built with one partial aggregation (``max_by`` on the read order). Neither
+side is broadcast: the lookup grows with the sales.
 """
 
 from __future__ import annotations
@@ -26,21 +25,6 @@ def last_legal_description(legal: DataFrame, order=LANDED_ORDER) -> DataFrame:
     return legal.groupBy(*LEGAL_KEY).agg(last.alias("legal_description"))
 
 
-def hot_keys(records: DataFrame, min_rows: int = 1_000_000, top: int = 64) -> DataFrame:
-    """The sale keys holding at least ``min_rows`` records, at most ``top`` of them.
-
-    The result has at most ``top`` rows, so it can be broadcast. Keys with null parts
-    count too: they never match a description, but still gather in one partition.
-    """
-    counts = records.groupBy(*LEGAL_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") >= min_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(top)
-        .select(*LEGAL_KEY)
-    )
-
-
 def _lookup_side(lookup: DataFrame) -> DataFrame:
     return lookup.select(*[F.col(k).alias(f"_lk_{k}") for k in LEGAL_KEY],
                          F.col("legal_description").alias("_lk_text"))
@@ -51,32 +35,15 @@ def _left_join(records: DataFrame, right: DataFrame) -> DataFrame:
     return records.join(right, cond, "left").drop(*[f"_lk_{k}" for k in LEGAL_KEY])
 
 
-def _same_key(left: DataFrame, right: DataFrame) -> list:
-    return [left[k].eqNullSafe(right[k]) for k in LEGAL_KEY]
-
-
-def attach_legal_description(records: DataFrame, lookup: DataFrame,
-                             hot: DataFrame | None = None) -> DataFrame:
+def attach_legal_description(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join: each record gets its key's description, or null; no record is lost.
 
     Record keys are stripped text and lookup keys untrimmed, compared exactly, so a
-    padded ``C`` key never matches and empty keys match each other.
-
-    ``hot`` (a small, bounded set of keys, see ``hot_keys``) splits the join: records
-    of those keys are joined map-side to a broadcast of their few descriptions, so a
-    key holding a large share of the records never lands in one task; all other
-    records take the shuffled join. Use it when ``records`` is a stored table, since
-    the split reads it more than once.
+    padded ``C`` key never matches and empty keys match each other. With a stored lookup
+    both sides are plain shuffle reads, and Spark's skew join splits a key that holds a
+    large share of the records.
     """
-    right = _lookup_side(lookup)
-    if hot is None:
-        return _left_join(records, right)
-    hot = F.broadcast(hot)
-    hot_records = records.join(hot, _same_key(records, hot), "left_semi")
-    cold_records = records.join(hot, _same_key(records, hot), "left_anti")
-    hot_lookup = lookup.join(hot, _same_key(lookup, hot), "left_semi")
-    hot_part = _left_join(hot_records, F.broadcast(_lookup_side(hot_lookup)))
-    return _left_join(cold_records, right).unionByName(hot_part)
+    return _left_join(records, _lookup_side(lookup))
 
 
 def legal_description_conflicts(legal: DataFrame, order=LANDED_ORDER) -> DataFrame:

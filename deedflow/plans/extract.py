@@ -39,9 +39,9 @@ def sale_outcomes(lines: DataFrame, as_of, earliest, filter_future: bool = True,
     return materialize_columns(typed.withColumn("reason", reason))
 
 
-def attach_and_finish(kept: DataFrame, lookup: DataFrame, keep=(), hot: DataFrame | None = None) -> DataFrame:
+def attach_and_finish(kept: DataFrame, lookup: DataFrame, keep=()) -> DataFrame:
     """Legal descriptions for current records, then hectares, title case and nulls."""
-    joined = legal.attach_legal_description(kept, lookup, hot)
+    joined = legal.attach_legal_description(kept, lookup)
     text = F.when(F.col("layout") == "current", F.col("_lk_text")).otherwise(F.col("legal_description"))
     finished = normalise_records(joined.withColumn("legal_description", text).drop("_lk_text"))
     return conform_columns(finished, typed=True, keep=keep)
@@ -176,15 +176,13 @@ def upsert_latest_sales(cleaned_current: DataFrame, order=legal.LANDED_ORDER) ->
 
 
 def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_future: bool = True,
-                        filter_early: bool = True, order=legal.LANDED_ORDER,
-                        hot_min_rows: int = 1_000_000, hot_top: int = 64) -> tuple[DataFrame, DataFrame]:
+                        filter_early: bool = True, order=legal.LANDED_ORDER) -> tuple[DataFrame, DataFrame]:
     """Write the clean table to ``out_dir/sales`` and its audit counts to ``out_dir/audit``.
 
     The kept records are first written to ``out_dir/records``, with the audit counts
-    observed during that write, so the lines are parsed once. From the stored records
-    the few hot sale keys (``legal.hot_keys``) are found and joined apart, so no key
-    can gather a large share of the records in one task. Returns the clean table and
-    the audit, read back.
+    observed during that write, so the lines are parsed once. The legal lookup is stored
+    too, which lets Spark split the join for a sale key with a large share of the
+    records. Returns the clean table and the audit, read back.
     """
     observation = Observation("cleaning_audit")
     outcomes = sale_outcomes(lines, as_of, earliest, filter_future, filter_early,
@@ -202,9 +200,10 @@ def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_
     kept = observed.where(parsed & reason.isNull()).select("layout", *records.RECORD_COLUMNS)
     stored = write_table(kept, f"{out_dir}/records")
     counts = observation.get
-    lookup = legal.last_legal_description(records.legal_records(lines), order)
-    hot = legal.hot_keys(stored, hot_min_rows, hot_top)
-    sales = write_table(attach_and_finish(stored, lookup, hot=hot), f"{out_dir}/sales")
+    lookup = write_table(
+        legal.last_legal_description(records.legal_records(lines), order), f"{out_dir}/legal"
+    )
+    sales = write_table(attach_and_finish(stored, lookup), f"{out_dir}/sales")
     names = ["lines_read", "records_parsed", "removed_future", "removed_early", "exported"]
     audit_rows = lines.sparkSession.createDataFrame(
         [tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names)

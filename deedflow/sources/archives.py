@@ -117,7 +117,9 @@ def _make_unpacker(with_lines: bool, batch_rows: int, chunk_bytes: int):
     def unpack(batches):
         import codecs
         import io
+        import lzma
         import zipfile
+        import zlib
 
         import pyarrow as pa
 
@@ -225,9 +227,8 @@ def _make_unpacker(with_lines: bool, batch_rows: int, chunk_bytes: int):
                                         inner_info.file_size,
                                         lambda inner=inner, i=inner_info: inner.open(i),
                                     )
-                    except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError) as err:
+                    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError):
                         # The rest of this file is abandoned; earlier members stand.
-                        del err
                         emit(path, None, name, REJECT, reason=BAD_ZIP)
                         return
 

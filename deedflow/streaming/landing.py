@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from deedflow import schema as S
 from deedflow.operators import legal, records
 from deedflow.plans import extract
-from deedflow.sources.tables import spread_small_input
+from deedflow.session import new_work_dir
+from deedflow.sources.publish import write_table
 
 BATCH = "batch_id"
 # Landed files per micro-batch: bounds the work and memory of one batch, however
@@ -65,10 +66,12 @@ def _write_batch_output(df: DataFrame, folder: str, partition_by=()) -> None:
     """Write one batch's output folder exactly once.
 
     A batch replayed after its output was committed finds the folder's success
-    marker and writes nothing. Only a write of this job's own that failed before
-    committing is replaced.
+    marker and writes nothing, but is still evaluated: a stateful stream has to commit
+    its state again. Only a write of this job's own that failed before committing is
+    replaced.
     """
     if _committed(df.sparkSession, folder):
+        df.write.format("noop").mode("overwrite").save()
         return
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -166,7 +169,7 @@ def ingest_release_lines(spark: SparkSession, source: str, work_dir: str, as_of,
     """Append each landing batch's kept sale records and legal records to the tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch).persist()
+        batch = batch.persist()
         kept = extract.sale_outcomes(batch, as_of, earliest).where(F.col("reason").isNull())
         typed = kept.select(*_RECORD_COLUMNS)
         _write_batch_output(typed, f"{work_dir}/records/{BATCH}={batch_id}")
@@ -183,8 +186,10 @@ def current_sales(spark: SparkSession, work_dir: str) -> DataFrame:
     legal description of their key, whichever batch either came in."""
     recs = _read_batches(spark, f"{work_dir}/records", _RECORD_SCHEMA).drop(BATCH)
     legal_rows = _read_batches(spark, f"{work_dir}/legal", _LEGAL_SCHEMA).drop(BATCH)
-    lookup = legal.last_legal_description(legal_rows)
-    return extract.attach_and_finish(recs, lookup, hot=legal.hot_keys(recs))
+    lookup = write_table(
+        legal.last_legal_description(legal_rows), new_work_dir(spark, "legal_lookup")
+    )
+    return extract.attach_and_finish(recs, lookup)
 
 
 def _bucket_of(columns: list[str], buckets: int):
@@ -219,7 +224,7 @@ def merge_latest_sales(spark: SparkSession, source: str, work_dir: str, as_of, e
     key = records.LEGAL_KEY
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(batch).persist()
+        batch = batch.persist()
         kept = extract.sale_outcomes(batch, as_of, earliest).where(
             F.col("reason").isNull() & (F.col("layout") == "current")
         )

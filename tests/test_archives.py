@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import io
 import os
+import re
 import zipfile
 
 import pytest
@@ -128,44 +130,54 @@ def _valid(y, m, d):
         return False
 
 
+def _dat_members(content, nested=False):
+    """The bytes of each data member up to the first damage, one level of zips deep."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for name in archive.namelist():
+                kind = name.lower()[-4:]
+                if kind == ".dat":
+                    yield archive.read(name)
+                elif kind == ".zip" and not nested:
+                    yield from _dat_members(archive.read(name), nested=True)
+    except zipfile.BadZipFile:
+        if nested:
+            raise
+
+
 def _python_lines(spark, data_dir):
-    """Lines of the landed zips, unzipped with Python's zipfile as the model reads them."""
+    """Lines of the landed zips, numbered as they are read, without undecodable members."""
+    landed = re.compile(r"/landing/releases/[^/]+/[^/]+\.zip", re.IGNORECASE)
     rows = []
-    for r in read_release_archives(spark, data_dir).collect():
-        path = r.path
-        if not path.startswith("/landing/releases/") or path.count("/") != 4:
-            continue
-        if not path.lower().endswith(".zip"):
-            continue
-        try:
-            outer = zipfile.ZipFile(io.BytesIO(bytes(r.content)))
-        except zipfile.BadZipFile:
-            continue
-        seq = 0
-        members = []
-        try:
-            for name in outer.namelist():
-                if name.lower().endswith(".dat"):
-                    seq += 1
-                    members.append((seq, outer.read(name)))
-                elif name.lower().endswith(".zip"):
-                    inner = zipfile.ZipFile(io.BytesIO(outer.read(name)))
-                    for inner_name in inner.namelist():
-                        if inner_name.lower().endswith(".dat"):
-                            seq += 1
-                            members.append((seq, inner.read(inner_name)))
-        except zipfile.BadZipFile:
-            pass
-        for seq, data in members:
-            try:
-                text = data.decode("utf-8")
-            except UnicodeDecodeError:
-                continue
-            for no, line in enumerate(text.splitlines(), start=1):
-                rows.append(((path, seq, no), line))
+    for file in read_release_archives(spark, data_dir).collect():
+        members = _dat_members(bytes(file.content)) if landed.fullmatch(file.path) else ()
+        for seq, data in enumerate(members, 1):
+            with contextlib.suppress(UnicodeDecodeError):
+                rows += [((file.path, seq, no), line) for no, line in enumerate(data.decode().splitlines(), 1)]
     return rows
 
 
+def test_damaged_data_is_rejected_and_other_files_are_read(spark):
+    """Made-up zips: one with a damaged member, one with a damaged zip inside, one sound."""
+    def zipped(name, data):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr(name, data)
+        return out.getvalue()
+
+    def damaged(content):
+        at = content.index(b"PK\x01\x02") // 2
+        return content[:at] + bytes(b ^ 0xFF for b in content[at:at + 20]) + content[at + 20:]
+
+    text = "".join(f"B;{i * 7919 % 1000};{i}\n" for i in range(400))
+    files = [("a.zip", damaged(zipped("X.DAT", text))), ("b.zip", zipped("IN.zip", damaged(zipped("Y.DAT", text)))),
+             ("c.zip", zipped("Z.DAT", text))]
+    unpacked = archives.unpack_archives(spark.createDataFrame(files, "path string, content binary"))
+    rejects = archives.quarantine_inputs(unpacked).collect()
+    assert {(r.path, r.reason) for r in rejects} == {("a.zip", "bad_zip"), ("b.zip", "bad_zip")}
+    assert {r.path for r in archives.decode_lines(unpacked).collect()} >= {"c.zip"}
+
+
 def test_extract_from_archives_matches_model(spark, sf001):
     rows = _python_lines(spark, sf001)
     expected = linemodel.clean_rows(rows, P.RUN_DATE, P.EARLIEST)
