@@ -120,6 +120,18 @@ def sales_by_zone_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sales_by_zone_class(read_sale_extract(spark, data_dir), read_zone_codes(spark, data_dir))
 
 
+def zoning_mix_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sales of each locality and year divide among the zone classes."""
+    return stats.zoning_mix_by_locality(read_sale_extract(spark, data_dir), read_zone_codes(spark, data_dir))
+
+
+def strata_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly gap between the median prices of strata lots and other sales per locality."""
+    return trends.strata_price_gap(read_sale_extract(spark, data_dir)).select(
+        "locality", "month_end", "strata_sales", "strata_median_price", "other_sales",
+        "other_median_price", "price_gap")
+
+
 def duplicate_sale_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale rows that occur more than once, with their copy count."""
     return stats.duplicate_sale_report(read_sale_extract(spark, data_dir))
@@ -367,6 +379,37 @@ WHERE s.contract_date IS NOT NULL AND s.purchase_price IS NOT NULL
 GROUP BY 1, 2
 """
 
+ZONING_MIX_BY_LOCALITY_SQL = """
+WITH c AS (
+  SELECT s.locality, CAST(year(s.contract_date) AS INTEGER) AS contract_year, z.zone_class, count(*) AS sales
+  FROM sale_extract s LEFT JOIN zone_codes z ON s.zoning = z.zone_code
+  WHERE s.locality IS NOT NULL AND s.contract_date IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT *, sales / CAST(sum(sales) OVER (PARTITION BY locality, contract_year) AS DOUBLE) AS share FROM c
+"""
+
+STRATA_PRICE_GAP_SQL = """
+WITH s AS (
+  SELECT locality, last_day(contract_date) AS month_end, purchase_price AS price,
+         coalesce(strata_lot_number, '') <> '' AS strata
+  FROM sale_extract
+  WHERE locality IS NOT NULL AND contract_date IS NOT NULL AND purchase_price IS NOT NULL
+),
+cal AS (
+  SELECT locality, last_day(CAST(unnest(generate_series(
+    date_trunc('month', min(month_end)), date_trunc('month', max(month_end)), INTERVAL 1 MONTH)) AS DATE)) AS month_end
+  FROM s GROUP BY locality
+),
+m AS (
+  SELECT c.locality, c.month_end,
+         count(price) FILTER (strata) AS strata_sales, median(price) FILTER (strata) AS strata_median_price,
+         count(price) FILTER (NOT strata) AS other_sales, median(price) FILTER (NOT strata) AS other_median_price
+  FROM cal c LEFT JOIN s USING (locality, month_end) GROUP BY 1, 2
+)
+SELECT *, other_median_price - strata_median_price AS price_gap FROM m
+"""
+
 DUPLICATE_SALE_REPORT_SQL = """
 SELECT *, CAST(count(*) AS BIGINT) AS copies FROM sale_extract GROUP BY ALL HAVING count(*) > 1
 """
@@ -608,7 +651,7 @@ WINDOW w AS (ORDER BY month_end ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
 RESALE_INTERVALS_SQL = """
 WITH s AS (
   SELECT DISTINCT property_id, contract_date, purchase_price FROM sale_extract
-  WHERE property_id IS NOT NULL AND contract_date IS NOT NULL
+  WHERE property_id IS NOT NULL AND contract_date IS NOT NULL AND purchase_price > 0
 ),
 o AS (
   SELECT *, lag(contract_date) OVER w AS previous_contract_date,

@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 from deedflow.schema import SALE_COLUMNS
 
 
+def value_counts(df: DataFrame, keys, value: str) -> DataFrame:
+    """How often each ``value`` occurs per group of ``keys``, as ``rows``.
+
+    Exact medians start here: equal values, such as round prices, are merged in a shuffle
+    spread over all values, so a hot group reaches its last task as one row per value.
+    """
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def counted_median(value: str | Column) -> Column:
+    """Exact median over the result of ``value_counts``; null if all values are null."""
+    return F.percentile(value, F.lit(0.5), F.col("rows")).cast("double")
+
+
 def fill_missing(df: DataFrame) -> DataFrame:
     """Null zoning becomes the text 'None'; null area and price become 0."""
     return df.fillna({"zoning": "None"}).fillna(0.0, subset=["area", "purchase_price"])
@@ -78,7 +92,7 @@ def price_histogram(df: DataFrame, width: float = 50000.0) -> DataFrame:
 
 
 def median_area(df: DataFrame) -> DataFrame:
-    return df.agg(F.median("area").cast("double").alias("median_area"))
+    return value_counts(df, [], "area").agg(counted_median("area").alias("median_area"))
 
 
 def scale_area(df: DataFrame) -> DataFrame:
@@ -136,9 +150,10 @@ def locality_price_summary(df: DataFrame) -> DataFrame:
         & F.col("contract_date").isNotNull()
         & F.col("purchase_price").isNotNull()
     )
-    return priced.groupBy("locality", F.year("contract_date").alias("contract_year")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.median("purchase_price").cast("double").alias("median_price"),
+    counts = value_counts(priced, ["locality", F.year("contract_date").alias("contract_year")], "purchase_price")
+    return counts.groupBy("locality", "contract_year").agg(
+        F.sum("rows").alias("sales"),
+        counted_median("purchase_price").alias("median_price"),
         F.min("purchase_price").alias("min_price"),
         F.max("purchase_price").alias("max_price"),
     )
@@ -153,10 +168,27 @@ def sales_by_zone_class(df: DataFrame, zone_codes: DataFrame) -> DataFrame:
     priced = df.where(F.col("contract_date").isNotNull() & F.col("purchase_price").isNotNull())
     zones = zone_codes.select(F.col("zone_code"), F.col("zone_class"))
     joined = priced.join(zones, priced["zoning"] == zones["zone_code"], "left")
-    return joined.groupBy("zone_class", F.year("contract_date").alias("contract_year")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.median("purchase_price").cast("double").alias("median_price"),
+    counts = value_counts(joined, ["zone_class", F.year("contract_date").alias("contract_year")], "purchase_price")
+    return counts.groupBy("zone_class", "contract_year").agg(
+        F.sum("rows").alias("sales"),
+        counted_median("purchase_price").alias("median_price"),
+    )
+
+
+def zoning_mix_by_locality(df: DataFrame, zone_codes: DataFrame) -> DataFrame:
+    """Share of each zone class in the sales of a locality and year.
+
+    Sales without a known zoning form a class of null. Repeated rows count each time.
+    """
+    known = df.where(F.col("locality").isNotNull() & F.col("contract_date").isNotNull())
+    zones = zone_codes.select("zone_code", "zone_class")
+    counts = (
+        known.join(zones, known["zoning"] == zones["zone_code"], "left")
+        .groupBy("locality", F.year("contract_date").alias("contract_year"), "zone_class")
+        .agg(F.count(F.lit(1)).alias("sales"))
     )
+    total = F.sum("sales").over(Window.partitionBy("locality", "contract_year"))
+    return counts.withColumn("share", F.col("sales") / total)
 
 
 def duplicate_sale_report(df: DataFrame) -> DataFrame:

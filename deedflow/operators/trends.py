@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.calendar import as_date, provisional_cutoff_col
-from deedflow.operators.stats import tie_break
+from deedflow.operators.stats import counted_median, tie_break, value_counts
 
 
 def _dated(df: DataFrame, date_col: str = "contract_date") -> DataFrame:
@@ -69,20 +69,26 @@ def fill_calendar(aggregated: DataFrame, freq: str = "month", date_col: str | No
     return out.fillna(fill) if fill else out
 
 
-def monthly_aggregate(df: DataFrame, aggs: list[Column], keys=(), fill: dict | None = None) -> DataFrame:
+def monthly_aggregate(df: DataFrame, aggs: list[Column], keys=(), fill: dict | None = None,
+                      counted: str | None = None) -> DataFrame:
     """Aggregate sales per (keys, month end) over a gap-free calendar.
 
-    The calendar comes from the aggregate's own first and last month, so the sales are
-    scanned once. Empty months get null aggregates unless ``fill`` gives a value.
+    The calendar comes from the aggregate's own first and last month. Empty months get
+    null aggregates unless ``fill`` gives a value. With ``counted``, ``aggs`` see the value
+    counts of that column per month instead of the sales.
     """
     keys = list(keys)
-    per_month = _dated(df).groupBy(*keys, F.last_day("contract_date").alias("month_end")).agg(*aggs)
-    return fill_calendar(per_month, "month", keys=keys, fill=fill)
+    rows = _dated(df).withColumn("month_end", F.last_day("contract_date"))
+    if counted:
+        rows = value_counts(rows, [*keys, "month_end"], counted)
+    return fill_calendar(rows.groupBy(*keys, "month_end").agg(*aggs), "month", keys=keys, fill=fill)
 
 
 def monthly_median_price(df: DataFrame) -> DataFrame:
     """Exact median of non-null prices per month end; empty months are null."""
-    return monthly_aggregate(df, [F.median("purchase_price").cast("double").alias("median_price")])
+    return monthly_aggregate(
+        df, [counted_median("purchase_price").alias("median_price")], counted="purchase_price"
+    )
 
 
 def monthly_sales_volume(df: DataFrame) -> DataFrame:
@@ -95,9 +101,33 @@ def monthly_sales_volume(df: DataFrame) -> DataFrame:
 def monthly_price_stats(df: DataFrame) -> DataFrame:
     """Monthly median and mean side by side, from one aggregation."""
     return monthly_aggregate(df, [
-        F.median("purchase_price").cast("double").alias("median_price"),
-        F.avg("purchase_price").alias("mean_price"),
-    ])
+        counted_median("purchase_price").alias("median_price"),
+        (F.sum(F.col("purchase_price") * F.col("rows"))
+         / F.sum(F.when(F.col("purchase_price").isNotNull(), F.col("rows")))).alias("mean_price"),
+    ], counted="purchase_price")
+
+
+def strata_price_gap(df: DataFrame) -> DataFrame:
+    """Per locality and month, how far the median price of strata lots lies below the others'.
+
+    A strata sale names its strata lot. Every month between a locality's first and last
+    priced sale has a row, with counts of 0 and null medians where nothing sold.
+    """
+    priced = df.where(F.col("locality").isNotNull() & F.col("purchase_price").isNotNull())
+    strata = F.coalesce(F.col("strata_lot_number") != "", F.lit(False))
+
+    def of_kind(is_strata: bool, name: str) -> list[Column]:
+        kind = F.col("strata") == is_strata
+        return [F.sum(F.when(kind, F.col("rows")).otherwise(0)).alias(f"{name}_sales"),
+                counted_median(F.when(kind, F.col("purchase_price"))).alias(f"{name}_median_price")]
+
+    counts = value_counts(
+        _dated(priced), ["locality", F.last_day("contract_date").alias("month_end"), strata.alias("strata")],
+        "purchase_price")
+    monthly = counts.groupBy("locality", "month_end").agg(*of_kind(True, "strata"), *of_kind(False, "other"))
+    return fill_calendar(
+        monthly, "month", keys=["locality"], fill={"strata_sales": 0, "other_sales": 0}
+    ).withColumn("price_gap", F.col("other_median_price") - F.col("strata_median_price"))
 
 
 def rolling_median(value: str, months: int = 6, keys=(), require_all: bool = True) -> Column:
@@ -233,11 +263,12 @@ def previous_row(df: DataFrame, order: list[Column], group: list[str], cols: lis
 def resale_intervals(df: DataFrame) -> DataFrame:
     """Consecutive distinct sales of each property: days between them and price change.
 
-    Sales are distinct (property, contract date, price) triples with a known date; the
-    first sale of a property has no row.
+    Sales are distinct (property, contract date, price) triples with a known date and a
+    price above zero, which stands for a missing one; the first sale of a property has no row.
     """
     sales = (
-        df.where(F.col("property_id").isNotNull() & F.col("contract_date").isNotNull())
+        df.where(F.col("property_id").isNotNull() & F.col("contract_date").isNotNull()
+                 & (F.col("purchase_price") > 0))
         .select("property_id", "contract_date", "purchase_price")
         .distinct()
     )

@@ -23,11 +23,12 @@ def _trend(filled: DataFrame, as_of, keys=()) -> DataFrame:
     monthly = trends.monthly_aggregate(
         filled,
         [
-            F.median("purchase_price").cast("double").alias("median_price"),
-            F.count(F.lit(1)).alias("sales"),
+            stats.counted_median("purchase_price").alias("median_price"),
+            F.sum("rows").alias("sales"),
         ],
         keys=keys,
         fill={"sales": 0},
+        counted="purchase_price",
     )
     out = (
         monthly.withColumn("rolling_median_price", trends.rolling_median("median_price", 6, keys))

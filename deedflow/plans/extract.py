@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.barrier import materialize_columns
 from deedflow.operators import cleaning, legal, records
 from deedflow.operators.cleaning import conform_columns, normalise_records, rejection_reason
+from deedflow.operators.stats import counted_median, value_counts
 from deedflow.schema import SALE_COLUMNS
 from deedflow.sources.publish import write_table
 
@@ -132,9 +133,9 @@ def sales_by_region(lines: DataFrame, districts: DataFrame, as_of, earliest) ->
     joined = kept.select("district_code", "contract_date", "purchase_price").join(
         regions, "district_code", "left"
     )
-    return joined.groupBy("region_name", F.year("contract_date").alias("contract_year")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.median("purchase_price").cast("double").alias("median_price"),
+    counts = value_counts(joined, ["region_name", F.year("contract_date").alias("contract_year")], "purchase_price")
+    return counts.groupBy("region_name", "contract_year").agg(
+        F.sum("rows").alias("sales"), counted_median("purchase_price").alias("median_price"),
     )
 
 

@@ -45,6 +45,8 @@ CASES = {
     "approx_distinct_properties": analysis.APPROX_DISTINCT_PROPERTIES_SQL,
     "price_per_sqm_trend": analysis.PRICE_PER_SQM_TREND_SQL,
     "resale_intervals": analysis.RESALE_INTERVALS_SQL,
+    "zoning_mix_by_locality": analysis.ZONING_MIX_BY_LOCALITY_SQL,
+    "strata_price_gap": analysis.STRATA_PRICE_GAP_SQL,
 }
 
 
@@ -54,7 +56,8 @@ def test_matches_duckdb_statement(spark, sf001, name):
     assert_same_rows(spark_rows(job(spark, sf001)), duck_rows(sf001, CASES[name]))
 
 
-@pytest.mark.parametrize("name", ["market_trend", "sale_points", "top_sales_by_locality"])
+@pytest.mark.parametrize("name", ["market_trend", "sale_points", "top_sales_by_locality",
+                                  "zoning_mix_by_locality", "strata_price_gap", "monthly_price_stats"])
 def test_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     job = getattr(analysis, name)
