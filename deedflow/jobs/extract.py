@@ -210,3 +210,8 @@ def upsert_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "release_lines")
     landing.merge_latest_sales(spark, source, work, P.RUN_DATE, P.EARLIEST)
     return landing.latest_sales(spark, work)
+
+
+def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of each sale and when it was the newest."""
+    return extract.sale_version_history(_lines(spark, data_dir), P.RUN_DATE, P.EARLIEST)

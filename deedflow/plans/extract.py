@@ -7,8 +7,7 @@ Plan shape, for one run over all landed lines:
 * one partial aggregation of the ``C`` lines into the legal-description lookup, which
   leaves the lookup hash-partitioned on the sale key;
 * one left join of the kept records to the lookup (only the record side shuffles);
-  the writing job first stores the kept records and joins the few hot sale keys
-  apart, against a broadcast of their descriptions;
+  the writing job first stores both sides, so that Spark can split a hot sale key;
 * a final narrow stage: hectares, title case, empty-to-null, fixed 20 columns.
 
 Counts for the audit, the per-file report and the reject table come from the same
@@ -17,7 +16,7 @@ Counts for the audit, the per-file report and the reject table come from the sam
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.barrier import materialize_columns
@@ -176,6 +175,30 @@ def upsert_latest_sales(cleaned_current: DataFrame, order=legal.LANDED_ORDER) ->
     return cleaned_current.groupBy(*records.LEGAL_KEY).agg(latest).select("_v.*")
 
 
+def sale_version_history(lines: DataFrame, as_of, earliest) -> DataFrame:
+    """Every published version of each re-issued sale, with the period in which it was the newest.
+
+    Of the lines of a sale that land together, the one read last counts. Landing again
+    unchanged starts no version. ``valid_to`` is null for the version that still holds.
+    """
+    kept = sale_outcomes(lines, as_of, earliest).where(F.col("reason").isNull() & (F.col("layout") == "current"))
+    sales = conform_columns(normalise_records(kept), typed=True, keep=["district_code", *legal.LANDED_ORDER])
+    key = records.LEGAL_KEY
+    values = [c for c in SALE_COLUMNS if c not in key and c != "legal_description"]
+    # one row per sale and landing, combined before the shuffle
+    states = sales.groupBy(*key, "landed_at").agg(
+        F.max_by(F.struct(*values), F.struct(*legal.LANDED_ORDER)).alias("state"))
+    in_time = Window.partitionBy(*key).orderBy("landed_at")
+    versions = (
+        states.withColumn("unchanged", F.lag("state").over(in_time).eqNullSafe(F.col("state")))
+        .where(~F.col("unchanged"))
+        .withColumn("valid_to", F.lead("landed_at").over(in_time))
+        .select(*key, "state.*", F.col("landed_at").alias("valid_from"), "valid_to")
+    )
+    columns = [c for c in SALE_COLUMNS if c != "legal_description"]
+    return versions.select("district_code", *columns, "valid_from", "valid_to")
+
+
 def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_future: bool = True,
                         filter_early: bool = True, order=legal.LANDED_ORDER) -> tuple[DataFrame, DataFrame]:
     """Write the clean table to ``out_dir/sales`` and its audit counts to ``out_dir/audit``.

@@ -136,6 +136,27 @@ def test_upsert_keeps_last_version_per_key(spark, case):
     assert_same_rows(spark_rows(got), (["district_code"] + linemodel.OUT, list(latest.values())))
 
 
+def test_version_history_keeps_each_change(spark, case):
+    data_dir, rows = case
+    columns = [c for c in linemodel.OUT if c != "legal_description"]
+    states = collections.defaultdict(dict)
+    for order, line in sorted(rows, key=lambda r: r[0]):
+        layout, rec = linemodel.parse_sale(line) if line.startswith("B;") else (None, None)
+        if layout == "current" and rec and linemodel.outcome(rec, P.RUN_DATE, P.EARLIEST) is None:
+            out = linemodel.finish(rec, {}, layout)
+            key = tuple(out[c] for c in ("district_code", "property_id", "sale_counter"))
+            states[key][order[0]] = (out["district_code"], *(out[c] for c in columns))
+    want = []
+    for by_landing in states.values():
+        starts = []
+        for landed in sorted(by_landing):
+            if not starts or by_landing[landed] != by_landing[starts[-1]]:
+                starts.append(landed)
+        want += [(*by_landing[a], a, b) for a, b in zip(starts, [*starts[1:], None])]
+    got = jobs.sale_version_history(spark, data_dir)
+    assert_same_rows(spark_rows(got), (["district_code", *columns, "valid_from", "valid_to"], want))
+
+
 def test_district_monthly_volume_matches_model(spark, case, data_root):
     data_dir, rows = case
     counts = collections.Counter()
