@@ -97,3 +97,19 @@ def test_shards_are_even_and_gapless(spark, data_root):
     odd = sharding.shard_documents(frame(spark, corpus(spark) + [(None, None, None, None)] * 3))
     assert odd.count() == len(corpus(spark)) + 3
     assert sharding.shard_documents(frame(spark, [])).count() == 0
+
+
+def test_repeated_rows_and_common_phrases_in_repeated_substrings(spark, monkeypatch):
+    phrase, edited = sentence(12), sentence(40)
+    data = [(i, f"{sentence(9)} {phrase} {sentence(9)}", "s", "en") for i in range(90)]
+    data += [(100, edited, "s", "en"), (101, edited[:90] + "#" + edited[90:], "s", "en"), (101, None, "s", "en")]
+    seen, want = set(), {}
+    for i, text, *_ in data[:-1]:
+        raw = text.encode()
+        gone = {q for p in range(len(raw) - 49) if raw[p:p + 50] in seen for q in range(p, p + 50)}
+        want[i] = bytes(b for q, b in enumerate(raw) if q not in gone)
+        seen |= {raw[p:p + 50] for p in range(len(raw) - 49)}
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 3000)
+    got = substrings.remove_repeats(frame(spark, data + data[:5])).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == want and len(got) == len(want)
+    assert substrings.remove_repeats(frame(spark, [])).count() == 0
