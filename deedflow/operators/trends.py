@@ -162,9 +162,9 @@ def flag_provisional(monthly: DataFrame, as_of) -> DataFrame:
 
 def daily_median_price(df: DataFrame) -> DataFrame:
     """Exact median price and sale count for each contract date that has sales."""
-    return _dated(df).groupBy("contract_date").agg(
-        F.median("purchase_price").cast("double").alias("median_price"),
-        F.count(F.lit(1)).alias("sales"),
+    return value_counts(_dated(df), ["contract_date"], "purchase_price").groupBy("contract_date").agg(
+        counted_median("purchase_price").alias("median_price"),
+        F.sum("rows").alias("sales"),
     )
 
 

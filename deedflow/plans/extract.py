@@ -148,11 +148,14 @@ def late_arrival_profile(lines: DataFrame, as_of, earliest, late_days: int = 90)
     month_end = F.last_day("contract_date")
     lag = F.datediff(F.to_date("landed_at"), F.col("contract_date"))
     late = F.datediff(F.to_date("landed_at"), month_end) > late_days
-    return kept.groupBy(month_end.alias("month_end")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.count_if(late).alias("late_sales"),
-        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
-        F.median(lag).cast("double").alias("median_lag_days"),
+    counts = value_counts(
+        kept.select(month_end.alias("month_end"), late.alias("late"), lag.alias("lag")), ["month_end", "late"], "lag")
+    late_sales = F.sum(F.when(F.col("late"), F.col("rows")).otherwise(0))
+    return counts.groupBy("month_end").agg(
+        F.sum("rows").alias("sales"),
+        late_sales.alias("late_sales"),
+        (late_sales / F.sum("rows")).alias("late_share"),
+        counted_median("lag").alias("median_lag_days"),
     )
 
 
