@@ -10,6 +10,7 @@ different, and without the key none can be turned back.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,20 @@ ROUNDS = 8
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP_ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
-CARD = r"(?<![0-9+.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 DATE = (r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?:19|20)[0-9]{2}"
         r"|[0-9]{1,2}\.[0-9]{1,2}\.(?:19|20)[0-9]{2})(?![./-]?[0-9])")
+#: Card numbers as usually written: in one piece, or in groups of 4-4-4-4, 4-6-4, 4-6-5 or 4-4-4-4-3 digits.
+CARD_FORMS = ("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
+              "[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}")
+ANY_CARD = r"(?<![0-9+.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: A stretch of digit groups that may hold cards among other numbers.
+NUMBERS = r"(?<![0-9+.-])[0-9][0-9 -]{11,}[0-9]"
+#: What follows a phone number without being part of it.
+_NEXT_VALUE = "|".join((EMAIL, IP_ADDRESS, DATE, "[0-9]+[/:][0-9]", *(f"{form}(?![0-9])" for form in CARD_FORMS[:3])))
+#: Ten digits behind +1; elsewhere three or four groups.
+PHONE = (r"\+(?:1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+         r"|[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
+         rf"(?:(?:[.-]?|[ ](?!{_NEXT_VALUE}))[0-9]{{2,4}}){{2,3}}(?![0-9]))")
 
 
 def permute(value: Column, high: int | Column, low: int | Column, kind: str, key: str) -> Column:
@@ -79,13 +90,65 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def is_card(found: Column) -> Column:
+    digits = only_digits(found)
+    return check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
+
+
 def pseudonym_of_card(found: Column, key: str) -> Column:
     """A card number with another right check digit; numbers that fail the check stay."""
     digits = only_digits(found)
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new = permute_digits(payload, "card", key)
-    return F.when(check_digit(payload) == F.substring(digits, -1, 1),
-                  refill(found, F.concat(new, check_digit(new)))).otherwise(found)
+    new = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), "card", key)
+    return F.when(is_card(found), refill(found, F.concat(new, check_digit(new)))).otherwise(found)
+
+
+def replace_matches(text: Column, pattern: str, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` (a struct of text and count) for each match, and the sum of the counts."""
+    between = F.split(text, pattern, -1)
+    start = F.struct(F.get(between, F.lit(0)).alias("text"), F.lit(0).alias("count"), F.lit(1).alias("next"))
+
+    def step(state: Column, put: Column) -> Column:
+        return F.struct(F.concat(state["text"], put["text"], F.get(between, state["next"])).alias("text"),
+                        (state["count"] + put["count"]).alias("count"), (state["next"] + 1).alias("next"))
+
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), new)
+    return F.aggregate(found, start, step, lambda s: F.struct(s["text"], s["count"]))
+
+
+def replace_cards(numbers: Column, key: str) -> Column:
+    """A stretch of digit groups with its cards replaced, and their count.
+
+    From each group on, the first usual form with a right check digit is a card, so an
+    expiry date, a security code or a number in front does not hide it. Only where there
+    is none, digits in any other grouping are tried.
+    """
+    def step(state: Column, group: Column) -> Column:
+        rest = F.substring(numbers, state["at"] + 1, F.length(numbers))
+        forms = F.array(*[F.regexp_extract(rest, f"^{form}(?![0-9])", 0) for form in CARD_FORMS])
+        free = F.when(state["at"] >= state["done"], forms)
+        card = F.get(F.filter(free, lambda x: (x != "") & is_card(x)), F.lit(0))
+        return F.struct(state["text"].alias("text"), state["count"].alias("count"), state["at"].alias("at"),
+                        state["done"].alias("done"), card.alias("card"), group.alias("group"))
+
+    def write(state: Column) -> Column:
+        done = F.coalesce(state["at"] + F.length(state["card"]), state["done"])
+        left = F.substring(state["group"], F.greatest(done - state["at"], F.lit(0)) + 1, F.length(state["group"]))
+        new = F.coalesce(pseudonym_of_card(state["card"], key), F.lit(""))
+        return F.struct(F.concat(state["text"], new, left).alias("text"),
+                        (state["count"] + state["card"].isNotNull().cast("int")).alias("count"),
+                        (state["at"] + F.length(state["group"])).alias("at"), done.alias("done"))
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def other(found: Column) -> Column:
+        return F.struct(pseudonym_of_card(found, key).alias("text"), is_card(found).cast("int").alias("count"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("count"), F.lit(0).alias("at"), F.lit(0).alias("done"))
+    groups = F.regexp_extract_all(numbers, F.lit("[0-9]+[ -]*"), F.lit(0))
+    usual = F.aggregate(groups, start, lambda s, g: once(step(s, g), write),
+                        lambda s: F.struct(s["text"], s["count"]))
+    return once(usual, lambda u: F.when(u["count"] > 0, u).otherwise(replace_matches(numbers, ANY_CARD, other)))
 
 
 def pseudonym_of_phone(found: Column, key: str) -> Column:
@@ -170,19 +233,21 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         return F.when(F.contains(found, F.lit("@")), pseudonym_of_email(found, key)) \
             .when(found.startswith("+"), pseudonym_of_phone(found, key)) \
             .when(found.rlike(f"^(?:{IP_ADDRESS})$"), pseudonym_of_ip(found, key)) \
-            .when(found.rlike(f"^(?:{DATE})$"), pseudonym_of_date(found, key)) \
-            .otherwise(pseudonym_of_card(found, key))
+            .otherwise(pseudonym_of_date(found, key))
+
+    def without_cards(piece: Column) -> Column:
+        return F.when(piece.rlike(NUMBERS), replace_matches(piece, NUMBERS, lambda n: replace_cards(n, key))) \
+            .otherwise(F.struct(piece.alias("text"), F.lit(0).alias("count")))
 
-    values = "|".join((EMAIL, IP_ADDRESS, PHONE, DATE, CARD))
-    between = F.split("text", values, -1)
-    old, new = F.col("_values_found"), F.col("_values_new")
-    written = F.array_join(F.transform(new, lambda v, i: F.concat(v, F.get(between, i + 1))), "")
+    values = "|".join((EMAIL, IP_ADDRESS, PHONE, DATE))
+    old, new, between = F.col("_values_found"), F.col("_values_new"), F.col("_values_between")
+    written = F.array_join(F.transform(between["text"], lambda b, i: F.concat(b, F.coalesce(F.get(new, i), F.lit("")))), "")
     changed = F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda different: different)
     return (
         docs.withColumn("_values_found", F.regexp_extract_all("text", F.lit(values), F.lit(0)))
         .withColumn("_values_new", F.transform(old, replace))
-        .withColumn("replaced", F.coalesce(F.when(F.size(old) > 0, F.size(changed)), F.lit(0)))
-        .withColumn("text", F.when(F.size(old) > 0, F.concat(F.get(between, F.lit(0)), written))
-                    .otherwise(F.col("text")))
-        .drop("_values_found", "_values_new")
+        .withColumn("_values_between", F.transform(F.split("text", values, -1), without_cards))
+        .withColumn("replaced", F.coalesce(F.size(changed) + F.aggregate(between["count"], F.lit(0), lambda s, n: s + n), F.lit(0)))
+        .withColumn("text", F.when(F.col("replaced") > 0, written).otherwise(F.col("text")))
+        .drop("_values_found", "_values_new", "_values_between")
     )

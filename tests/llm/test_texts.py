@@ -54,6 +54,22 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert ", 300.1.1.1, " in third and third.endswith(", 31/02/1999, version 2.0")
 
 
+def test_values_next_to_other_numbers_are_replaced_alike(spark):
+    # Made-up personal data: test card numbers and fictional phones.
+    card, spaced, phone = "4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0199"
+    texts = [card, phone, "10.20.30.40", f"{card} 12/26", f"{spaced} 123", f"2024 {spaced} 12/26", f"{spaced} {card}",
+             f"{phone} 10.20.30.40", f"{phone} {spaced}", "+49 30 123 4567", "+49 30 123 4567 10.20.30.40",
+             "41111111 11111111", "4111111111111112 12/26", f"3782 822463 10005 1234 {phone}"]
+    got = pseudonyms.pseudonymize(rows(spark, texts), "secret").orderBy("doc_id").collect()
+    c, p, ip = (r.text for r in got[:3])
+    s = " ".join(c[i:i + 4] for i in range(0, 16, 4))
+    want = [f"{c} 12/26", f"{s} 123", f"2024 {s} 12/26", f"{s} {c}", f"{p} {ip}", f"{p} {s}"]
+    assert card != c and phone != p and [r.text for r in got[3:9]] == want
+    assert got[10].text == f"{got[9].text} {ip}" and got[11].text == f"{c[:8]} {c[8:]}" and got[12].text == texts[12]
+    assert "3782 822463 10005" not in got[13].text and got[13].text.endswith(f" 1234 {p}")
+    assert [r.replaced for r in got] == [1, 1, 1, 1, 1, 1, 2, 2, 2, 1, 2, 1, 0, 2]
+
+
 def test_winnowing_keeps_the_rightmost_smallest_gram(spark):
     texts = ["a b c d e f g h i j k", "a a a a a a a a a", "a b", "", None]
     docs = rows(spark, texts).withColumn("entries", winnowing.winnow(F.col("text"), 1, 3))
