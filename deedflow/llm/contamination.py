@@ -1,9 +1,9 @@
 """Finding benchmark passages in a corpus.
 
-Each place that shares a run of words with a benchmark item gets a window of the item's
-size. Windows and items are compared by SimHash: fingerprints within the Hamming radius
-agree in at least one of ``radius + 1`` blocks, so a join on blocks finds all of them. An
-exact weighted shingle similarity then decides.
+A passage as similar to an item as asked holds at least that share of the item's runs of
+words. Documents with fewer of them are left out first, which loses nothing. In the others,
+each shared run opens a window of the item's size, and an exact weighted shingle similarity
+decides.
 """
 
 from __future__ import annotations
@@ -28,25 +28,6 @@ def shingles(of: Column, width: int) -> Column:
     return F.transform(full, lambda w, i: F.xxhash64(w, *[F.get(of, i + k) for k in range(1, width)]))
 
 
-def simhash(hashes: Column) -> Column:
-    """A 64-bit fingerprint of a bag of word hashes: similar bags differ in few bits."""
-    def bit(total: Column, b: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda s, h: s + F.getbit(h, b))
-        return F.shiftleft(total, 1).bitwiseOR((ones * 2 > F.size(hashes)).cast("long"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), bit)
-
-
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` pieces, each with its place."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*[
-        F.struct(F.lit(i).alias("place"),
-                 F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))
-    ])
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Shared weight over total weight, a shingle weighing as often as it occurs."""
     def count(of: Column, h: Column) -> Column:
@@ -58,7 +39,7 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, width: int = 5, radius: int = 12
+    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.75, width: int = 5
 ) -> DataFrame:
     """Where documents hold benchmark items: doc_id, item_id, first_word and similarity.
 
@@ -69,41 +50,32 @@ def find_passages(
     items = (
         benchmark.where("item_id IS NOT NULL").select("item_id", words(F.col("text")).alias("words"))
         .where(F.size("words") > 0).dropDuplicates()
-        .select("item_id", F.size("words").alias("n_words"), simhash(F.col("words")).alias("item_print"),
-                shingles(F.col("words"), width).alias("item_shingles"))
+        .select("item_id", F.size("words").alias("n_words"), shingles(F.col("words"), width).alias("item_shingles"))
     )
-    starts = items.select("n_words", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
+    starts = items.select("item_id", "n_words", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     small = starts.count() <= BROADCAST_SHINGLES
 
     def sized(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if small else table
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    windows = (
-        texts.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.posexplode(shingles(F.col("words"), width)).alias("at", "shingle"))
+    least = F.ceil(similarity * F.greatest(F.col("n_words") - width + 1, F.lit(1)) - 1e-6)
+    shared = (
+        texts.select("doc_id", words(F.col("text")).alias("words"))
+        .select("doc_id", F.posexplode(shingles(F.col("words"), width)).alias("at", "shingle"))
         .join(sized(starts), "shingle")
-        .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word"), "n_words")
-        .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set(F.struct("first_word", "n_words")).alias("windows"))
-    )
-    prints = (
-        texts.join(windows, F.col("doc_id") == F.col("found_in"))
-        .select("doc_id", words(F.col("text")).alias("words"), F.explode("windows").alias("window"))
-        .select("doc_id", "window.*", F.slice("words", F.col("window.first_word") + 1, F.col("window.n_words")).alias("words"))
-        .select("doc_id", "first_word", "n_words", simhash(F.col("words")).alias("print"),
-                shingles(F.col("words"), width).alias("shingles"))
-    )
-    keys = ["n_words", "block"]
-    indexed = items.withColumn("block", F.explode(blocks(F.col("item_print"), radius)))
-    differing = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    agreeing = F.filter(
-        F.arrays_zip(blocks(F.col("print"), radius).alias("a"), blocks(F.col("item_print"), radius).alias("b")),
-        lambda x: x["a"] == x["b"],
+        .groupBy(F.col("doc_id").alias("found_in"), "item_id", "n_words")
+        .agg(F.collect_set("at").alias("places"),
+             F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("windows"))
+        .where(F.size("places") >= least).drop("places")
     )
+    window = F.slice("words", F.col("first_word") + 1, F.col("n_words"))
     return (
-        prints.withColumn("block", F.explode(blocks(F.col("print"), radius)))
-        .join(sized(indexed), keys)
-        .where(differing <= radius)
-        .where(F.col("block.place") == F.get(agreeing, F.lit(0))["a"]["place"])  # each pair once
+        texts.join(shared, F.col("doc_id") == F.col("found_in"))
+        .select("doc_id", "item_id", "n_words", words(F.col("text")).alias("words"), "windows")
+        .select("doc_id", "item_id", "n_words", "words", F.explode("windows").alias("first_word"))
+        .select("doc_id", "item_id", "n_words", "first_word", shingles(window, width).alias("shingles"))
+        .join(sized(items), ["item_id", "n_words"])
         .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
         .where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")

@@ -87,6 +87,21 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, *_ in data if i >= 50}
 
 
+def test_edited_benchmark_passages_are_found_up_to_the_threshold(spark):
+    # Made-up items; a copy keeps as many words as the threshold asks for, or one less.
+    items, data = [(i, sentence(15 + i % 40)) for i in range(400)], []
+    for i, text in items:
+        words = text.split()
+        n = len(words) - 4
+        least = next(s for s in range(n + 1) if s >= 0.75 * (2 * n - s))
+        for extra, doc_id in ((4, i), (3, 1000 + i)):
+            copy = words[:least + extra] + ["new%d" % k for k in range(n - least + 4 - extra)]
+            data.append((doc_id, f"{sentence(20)} {' '.join(copy)} {sentence(20)}", "s", "en"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = contamination.find_passages(frame(spark, data), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(i, i, 20) for i, _ in items}
+
+
 def test_shards_are_even_and_gapless(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     shards = sharding.shard_documents(docs, 40).groupBy("shard").agg(
