@@ -35,8 +35,15 @@ BLOCK = 1 << 20
 SURPRISE = 20
 
 
-def stem_buckets(text: str) -> np.ndarray:
-    """The hash buckets of all word stems and short words of a text, with repeats."""
+def bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (scramble(hashes) & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def stem_buckets(text: str, parents: np.ndarray | None = None) -> np.ndarray:
+    """The hash buckets of all word stems and short words of a text, with repeats.
+
+    ``parents``, if given, is filled with the bucket of each one's next shorter stem.
+    """
     raw = text.lower().encode("utf-8", "replace")
     found = [np.empty(0, np.uint64)]
     for start in range(0, len(raw), BLOCK):  # words cut by a block's edge count in pieces
@@ -47,11 +54,18 @@ def stem_buckets(text: str) -> np.ndarray:
         for k in range(STEMS.stop):
             longer = lengths > k
             found.append(running[~longer] + _PLACE[32 + k])
+            if parents is not None and k - 1 in STEMS:
+                parents[bucket_of(found[-1])] = shorter[~longer]
             starts, lengths, running = starts[longer], lengths[longer], running[longer]
             if k in STEMS:
                 found.append(running)
+                if parents is not None:
+                    here = bucket_of(running)
+                    if k - 1 in STEMS:
+                        parents[here] = shorter[longer]
+                    shorter = here
             running = running + _BYTE[data[starts + k]] * _PLACE[k]
-    return (scramble(np.concatenate(found)) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return bucket_of(np.concatenate(found))
 
 
 def patterns(text: str) -> list[bool]:
@@ -59,30 +73,49 @@ def patterns(text: str) -> list[bool]:
     return [text.isupper(), text.count("!") * 100 > len(text)]
 
 
-def mine_stems(sample: DataFrame, voters: int) -> list[int]:
+def one_per_word(stems: list[tuple[int, int]], parents: dict[int, int], voters: int) -> list[int]:
+    """The first ``voters`` buckets of ``stems`` (bucket, toxic documents), without other stems of their words.
+
+    A stem is left out if a shorter one is kept, or if kept longer ones account for at least
+    half of its toxic documents.
+    """
+    kept, covered = set(), {}
+    for bucket, toxic in stems:
+        shorter, above = [], parents[bucket]
+        while above >= 0 and len(shorter) < len(STEMS):
+            shorter.append(above)
+            above = parents.get(above, -1)
+        if len(kept) < voters and kept.isdisjoint(shorter) and 2 * covered.get(bucket, 0) < toxic:
+            kept.add(bucket)
+            for above in shorter:
+                covered[above] = covered.get(above, 0) + toxic
+    return [bucket for bucket, _ in stems if bucket in kept]
+
+
+def mine_stems(labelled: DataFrame, voters: int) -> list[int]:
     """The stem buckets, at most ``voters``, that tell toxic from clean documents best."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, BUCKETS), np.int64)
+        seen, parents = np.zeros((2, BUCKETS), np.int64), np.full(BUCKETS, -1)
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[toxic, np.unique(stem_buckets(text))] += 1
+                seen[toxic, np.unique(stem_buckets(text, parents))] += 1
         used = np.flatnonzero(seen.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[1, used]), pa.array(seen[0, used])],
-                                         names=["bucket", "toxic", "clean"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[1, used]), pa.array(seen[0, used]),
+                                          pa.array(parents[used])], names=["bucket", "toxic", "clean", "parent"])
 
-    totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    totals = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     toxics, cleans = totals.get(1, 0) + 1, totals.get(0, 0) + 1
     toxic, clean = F.col("toxic") + 0.01, F.col("clean") + 0.01
     expected = (toxic + clean) / (toxics + cleans)
     surprise = 2 * (toxic * F.log(toxic / (expected * toxics)) + clean * F.log(clean / (expected * cleans)))
     best = (
-        sample.select("text", "toxic").mapInArrow(run, "bucket long, toxic long, clean long")
-        .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        labelled.select("text", "toxic").mapInArrow(run, "bucket long, toxic long, clean long, parent long")
+        .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("parent").alias("parent"))
         .where((surprise >= SURPRISE) & (toxic / toxics > 3 * clean / cleans))
-        .orderBy(surprise.desc(), "bucket").limit(voters)
-    )
-    return [row["bucket"] for row in best.collect()]
+        .orderBy(surprise.desc(), "bucket").select("bucket", "toxic", "parent")
+    ).collect()
+    return one_per_word([(row["bucket"], row["toxic"]) for row in best], {row["bucket"]: row["parent"] for row in best}, voters)
 
 
 class Voters:
@@ -139,11 +172,13 @@ def fit_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0) ->
 
 
 def train(labelled: DataFrame, most_rows: int, voters: int) -> tuple[Voters, np.ndarray]:
-    """Fit on ``labelled`` (doc_id, text, toxic), at most ``most_rows`` of them by hash order."""
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    sample = write_table(chosen, new_work_dir(labelled.sparkSession, "toxicity_sample"))
-    panel = Voters(mine_stems(sample, voters))
+    """Find voters in all of ``labelled`` (doc_id, text, toxic) and fit them on ``most_rows`` by hash order."""
+    known = write_table(labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic"),
+                        new_work_dir(labelled.sparkSession, "toxicity_labelled"))
+    panel = Voters(mine_stems(known, voters))
+    place = F.xxhash64("doc_id")
+    last = known.select(place.alias("place")).orderBy("place").limit(most_rows).agg(F.max("place")).first()[0]
+    sample = known.where(place <= F.lit(last))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,8 +201,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to ``docs``, learned from ``labelled``.
 
-    The classifier is fitted on at most ``most_rows`` labelled documents, a fixed
-    pseudo-random choice; rows without a text or a label of 0 or 1 are not used. Every
+    All labelled documents count when the telling word stems are chosen. The classifier is
+    fitted on at most ``most_rows`` of them, a fixed pseudo-random choice; rows without a text or a label of 0 or 1 are not used. Every
     text is scored whole; null and empty texts get the score of a text without any sign.
     Without labelled rows every score is low.
     """

@@ -108,3 +108,13 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert right.get((0, 1), 0) <= 0.01 * right[0, 0]
     odd = toxicity.score_toxicity(rows(spark, ODD, "toxicity"), toxicity.with_labels(docs, labels).limit(0))
     assert odd.where("toxicity BETWEEN 0 AND 0.5").count() == len(ODD)
+
+
+def test_toxic_words_are_learned_from_all_labels_once_each(spark):
+    # Made-up words: each of the toxic ones stands in ten documents and has seven stems.
+    rng = random.Random(5)
+    bad, good = (["".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(40)] for _ in range(2))
+    data = [(i, f"{bad[i % 40]} {rng.choice(good)}", 1) for i in range(400)] + [(400 + i, " ".join(rng.choices(good, k=3)), 0) for i in range(1200)]
+    labelled = spark.createDataFrame(data, "doc_id long, text string, toxic int")
+    panel, _ = toxicity.train(labelled, most_rows=200, voters=40)
+    assert all(len(panel.firing(word)) == 1 for word in bad)
