@@ -36,12 +36,16 @@ def spread_lines(docs: DataFrame, site: str, min_sites: int, precision: int = 12
     standard errors of the threshold, and at least one site from it, are replaced by
     exact counts.
     """
-    lines = _lines(docs.where(F.col(site).isNotNull()), F.col(site).alias("site"))
+    return _on_many_sites(_lines(docs.where(F.col(site).isNotNull()), F.col(site).alias("site")), min_sites, precision)
+
+
+def _on_many_sites(lines: DataFrame, min_sites: int, precision: int = 12) -> DataFrame:
+    """The lines of ``lines`` (site, line) that stand on at least ``min_sites`` sites."""
     margin = max(1.0, 4 * 1.04 / math.sqrt(2**precision) * min_sites)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), precision))
     likely = write_table(
         lines.groupBy("line").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - margin),
-        new_work_dir(docs.sparkSession, "line_spread"),
+        new_work_dir(lines.sparkSession, "line_spread"),
     )
     near = likely.where(F.col("sites") <= min_sites + margin).select("line")
     exact = (
@@ -56,23 +60,45 @@ def remove_spread_lines(
 ) -> DataFrame:
     """``docs`` without the lines found on at least ``min_sites`` sites, and ``lines_removed``.
 
-    A document that spread lines fill to more than the share ``most`` of its characters is
-    a copy of another one rather than a page with a frame around it. It stays whole, to be
-    judged as a document by near-duplicate detection. Null and empty texts stay as they
-    are, as do documents without an id. Repeated rows are treated alike.
+    A document that spread lines fill to more than the share ``most`` of its characters may
+    be a copy of another one rather than a page with a frame around it. It loses only the
+    lines that stand on as many sites in documents with more text of their own, since copies
+    add nothing to that count. What else it holds stays, to be judged by near-duplicate
+    detection. Null and empty texts stay as they are, as do documents without an id.
+    Repeated rows are treated alike.
     """
-    found = (
+    spark = docs.sparkSession
+    found = write_table(
         _lines(docs, "doc_id").join(spread_lines(docs, site, min_sites), "line")
-        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_spread"))
+        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_spread")),
+        new_work_dir(spark, "spread_lines_found"),
     )
-    joined = docs.drop("lines_removed").join(found, F.col("doc_id") == F.col("_doc_id"), "left")
     lines = F.split("text", "\n")
-    own = F.filter(lines, lambda x: ~F.array_contains("_spread", line_key(x)))
-    framed = joined.withColumn("_own", F.when(F.col("_spread").isNotNull(), own))
-    kept = F.array_join("_own", "\n")
-    removes = F.col("_own").isNotNull() & (F.length(kept) >= (1 - most) * F.length("text"))
+
+    def without(spread: str) -> Column:
+        return F.filter(lines, lambda x: ~F.array_contains(spread, line_key(x)))
+
+    framed = F.length(F.array_join(without("_spread"), "\n")) >= (1 - most) * F.length("text")
+    pages = (
+        docs.select("doc_id", F.col(site).alias("site"), "text").join(found, F.col("doc_id") == F.col("_doc_id"))
+        .select("doc_id", "site", "_spread", framed.alias("_framed"))
+    )
+    pages = write_table(pages, new_work_dir(spark, "framed_pages"))
+    frame = _on_many_sites(
+        pages.where("_framed AND site IS NOT NULL").select("site", F.explode("_spread").alias("line")), min_sites
+    )
+    in_copies = (
+        pages.where("NOT _framed").select("doc_id", F.explode("_spread").alias("line")).join(frame, "line")
+        .select("doc_id", "line")
+    )
+    removed = (
+        pages.where("_framed").select("doc_id", F.explode("_spread").alias("line")).union(in_copies)
+        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_removed"))
+    )
+    joined = docs.drop("lines_removed").join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
+    cut = joined.withColumn("_own", F.when(F.col("_removed").isNotNull(), without("_removed")))
     return (
-        framed.withColumn("lines_removed", F.when(removes, F.size(lines) - F.size("_own")).otherwise(0))
-        .withColumn("text", F.when(F.col("lines_removed") > 0, kept).otherwise(F.col("text")))
+        cut.withColumn("lines_removed", F.coalesce(F.size(lines) - F.when(F.col("_own").isNotNull(), F.size("_own")), F.lit(0)))
+        .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join("_own", "\n")).otherwise(F.col("text")))
         .select(*[c for c in docs.columns if c.lower() != "lines_removed"], "lines_removed")
     )

@@ -76,6 +76,15 @@ def test_lines_on_many_sites_go_and_copies_stay(spark):
     assert got == want
 
 
+def test_short_pages_lose_their_long_frame_and_near_copies_stay(spark):
+    menu, copied = sentence(30), [sentence(12) for _ in range(6)]
+    data = [(i, f"{menu}\n{sentence(60)}", f"s{i}", "en") for i in range(8)]
+    data += [(10 + i, f"{menu}\nnote {i}", f"s{i}", "en") for i in range(8)]
+    data += [(20 + i, "\n".join(copied + [f"edit {i}"]), f"s{i}", "en") for i in range(8)]
+    got = {r.doc_id: r.text for r in boilerplate.remove_spread_lines(frame(spark, data)).collect()}
+    assert got == {i: text.replace(f"{menu}\n", "") for i, text, *_ in data}
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark):
     items = [(i, sentence(30 + i)) for i in range(12)] + [(20, None), (21, "")]
     data = [(i, f"{sentence(25)}\n{items[i][1].upper()} {sentence(10)}", "s", "en") for i in range(12)]
