@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.llm import (
-    boilerplate, bpe, contamination, language, neardup, pseudonyms, sharding, substrings, toxicity, winnowing,
+    boilerplate, bpe, collocations, contamination, language, neardup, pseudonyms, repetition, sharding, substrings,
+    toxicity, whitening, winnowing,
 )
 
 #: Setting that holds the secret key of the pseudonyms; without it a public key is used,
@@ -77,3 +78,20 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, with a fifth of the labels held out from learning."""
     return toxicity.held_out_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def judge_document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, symbols and repetition of every document, and whether it is worth keeping."""
+    judged = repetition.judge_repetition(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whitened values of every embedding on its eight strongest components."""
+    return whitening.whitened_components(table(spark, data_dir, "embeddings"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(table(spark, data_dir, "documents"))
