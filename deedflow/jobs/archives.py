@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedflow.jobs import params as P
-from deedflow.operators import legal
 from deedflow.plans import extract
 from deedflow.session import new_work_dir
 from deedflow.sources import archives
@@ -51,14 +49,11 @@ def clean_sales_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unzip every listed file once into a staging table, write the rejects and the
     clean table from it, and return the clean table."""
     work = new_work_dir(spark, "clean_sales_from_archives")
-    unpacked = write_table(
-        archives.unpack_archives(_scanned(spark, data_dir)), f"{work}/unpacked", partition_by=["kind"]
-    )
-    write_table(archives.quarantine_inputs(unpacked), f"{work}/rejects")
-    lines = archives.decode_lines(unpacked).select(
-        F.col("path").alias("archive"), "member_seq", "member", "line_no", "line"
-    )
-    sales, _ = extract.write_clean_extract(
-        lines, f"{work}/extract", P.RUN_DATE, P.EARLIEST, order=legal.ARCHIVE_ORDER
-    )
-    return sales
+    return extract.extract_archives(_scanned(spark, data_dir), work, P.RUN_DATE, P.EARLIEST)
+
+
+def ingest_due_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table from the landed files that are due; no other file is opened or rejected."""
+    due = archives.due_releases(
+        _scanned(spark, data_dir), P.RUN_DATE, P.YEARS_TO_COLLECT, P.RECENT_DAYS_TO_EXCLUDE)
+    return extract.extract_archives(due, new_work_dir(spark, "ingest_due_releases"), P.RUN_DATE, P.EARLIEST)

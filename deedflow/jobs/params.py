@@ -19,6 +19,11 @@ EARLIEST = dt.date(1990, 1, 1)
 YEARS_TO_COLLECT = 35
 RECENT_DAYS_TO_EXCLUDE = 14
 
+# Sales from this day on are valued by what was paid before it.
+VALUATION_START = dt.date(2023, 1, 1)
+# The day up to which landed lines count when the final monthly volumes are estimated.
+VOLUME_DATE = dt.date(2024, 6, 30)
+
 # The example buyer's search area used by the analysis jobs.
 EXAMPLE_SEARCH = SearchCriteria(
     localities=(

@@ -16,7 +16,7 @@ Counts for the audit, the per-file report and the reject table come from the sam
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.barrier import materialize_columns
@@ -24,6 +24,7 @@ from deedflow.operators import cleaning, legal, records
 from deedflow.operators.cleaning import conform_columns, normalise_records, rejection_reason
 from deedflow.operators.stats import counted_median, value_counts
 from deedflow.schema import SALE_COLUMNS
+from deedflow.sources import archives
 from deedflow.sources.publish import write_table
 
 
@@ -237,3 +238,28 @@ def write_clean_extract(lines: DataFrame, out_dir: str, as_of, earliest, filter_
     )
     audit = write_table(audit_rows.coalesce(1), f"{out_dir}/audit")
     return sales, audit
+
+
+def extract_archives(files: DataFrame, out_dir: str, as_of, earliest) -> DataFrame:
+    """The clean table from landed zip files (``path``, ``content``), written to ``out_dir``.
+
+    Each file is unzipped once, into ``out_dir/unpacked``. Files and members that cannot be
+    read go to ``out_dir/rejects`` and the others are extracted.
+    """
+    unpacked = write_table(archives.unpack_archives(files), f"{out_dir}/unpacked", partition_by=["kind"])
+    write_table(archives.quarantine_inputs(unpacked), f"{out_dir}/rejects")
+    lines = archives.decode_lines(unpacked).select(
+        F.col("path").alias("archive"), "member_seq", "member", "line_no", "line")
+    sales, _ = write_clean_extract(lines, f"{out_dir}/extract", as_of, earliest, order=legal.ARCHIVE_ORDER)
+    return sales
+
+
+def ingest_landing_folder(spark: SparkSession, root: str, out_dir: str, as_of, earliest,
+                          years: int = 35, lag_days: int = 14) -> DataFrame:
+    """The clean table from a landing folder's zip files that are due on ``as_of``.
+
+    Files are listed first, and only those that the release calendar asks for are opened.
+    """
+    listed = archives.scan_archives(archives.list_landed_files(spark, root), root)
+    due = archives.due_releases(listed, as_of, years, lag_days)
+    return extract_archives(archives.read_listed_files(due), out_dir, as_of, earliest)

@@ -45,24 +45,37 @@ BAD_ZIP = "bad_zip"
 BAD_UTF8 = "bad_utf8"
 
 
-def read_landed_files(spark: SparkSession, root: str = LANDING_ROOT) -> DataFrame:
-    """Zip-named files one folder below ``root``, as rows shaped like ``release_archives``.
+def list_landed_files(spark: SparkSession, root: str = LANDING_ROOT) -> DataFrame:
+    """Every file one folder below ``root``, empty ones included, without opening any.
 
-    Uses Spark's ``binaryFile`` source; it skips zero-byte files and names starting
-    with ``_``, which therefore never reach the reject table.
+    Rows are shaped like ``release_archives`` without ``content``. Spark's own file sources
+    leave out empty files, which are to be rejected visibly, so the listing asks the file
+    system itself.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .load(f"{root.rstrip('/')}/*")
-    )
-    path = F.regexp_replace("path", r"^file:", "")
-    return files.select(
-        path.alias("path"),
-        F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1).try_cast("bigint").alias("drop_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        F.col("length"),
-        F.col("content"),
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [
+        (re.sub(r"^file:/+", "/", f.getPath().toString()), f.getPath().getParent().getName(),
+         f.getModificationTime() / 1000, f.getLen())
+        for f in system.globStatus(pattern) or [] if f.isFile()
+    ]
+    return spark.createDataFrame(found, "path string, folder string, modified double, length long").select(
+        "path", F.col("folder").try_cast("bigint").alias("drop_id"),
+        F.timestamp_seconds("modified").cast("timestamp_ntz").alias("modification_time"), "length")
+
+
+def read_listed_files(listed: DataFrame) -> DataFrame:
+    """``listed`` with the ``content`` of its files; no other file is opened."""
+    names = [row.path for row in listed.where("length > 0").select("path").collect()]
+    contents = listed.sparkSession.createDataFrame([], "_path string, content binary")
+    if names:
+        escaped = [re.sub(r"([\[\]{}*?\\])", r"\\\1", name) for name in names]
+        contents = listed.sparkSession.read.format("binaryFile").load(escaped).select(
+            F.regexp_replace("path", "^file:/+", "/").alias("_path"), "content")
+    return (
+        listed.join(contents, F.col("path") == F.col("_path"), "left").drop("_path")
+        .withColumn("content", F.coalesce("content", F.lit(b"")))
     )
 
 
@@ -81,12 +94,13 @@ def scan_archives(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     )
 
 
-def select_releases(scanned: DataFrame, as_of, years: int = 35, lag_days: int = 14) -> DataFrame:
-    """Releases due for ingest on ``as_of`` by the release calendar.
+def due_releases(scanned: DataFrame, as_of, years: int = 35, lag_days: int = 14) -> DataFrame:
+    """``scanned`` without the files that the release calendar does not ask for on ``as_of``.
 
-    Weekly ``YYYYMMDD.zip`` files dated on a Monday from the year's first weekly
+    Due are weekly ``YYYYMMDD.zip`` files dated on a Monday from the year's first weekly
     release up to strictly before ``as_of - lag_days``; yearly ``YYYY.zip`` files of the
-    ``years`` years before ``as_of``'s year. Other names are dropped.
+    ``years`` years before ``as_of``'s year. Adds ``kind``, ``release_date`` and
+    ``release_year``.
     """
     as_of = as_date(as_of)
     first = first_weekly_release(as_of.year)
@@ -103,12 +117,17 @@ def select_releases(scanned: DataFrame, as_of, years: int = 35, lag_days: int =
     )
     is_yearly = yearly.between(as_of.year - years, as_of.year - 1)
     kind = F.when(is_weekly, F.lit("weekly")).when(is_yearly, F.lit("yearly"))
-    out = scanned.select(
-        "path", "archive", kind.alias("kind"),
-        F.when(is_weekly, weekly_date).alias("release_date"),
-        F.when(is_weekly, F.year(weekly_date)).when(is_yearly, yearly).alias("release_year"),
-    )
-    return out.where(F.col("kind").isNotNull())
+    return scanned.where(is_weekly | is_yearly).withColumns({
+        "kind": kind,
+        "release_date": F.when(is_weekly, weekly_date),
+        "release_year": F.when(is_weekly, F.year(weekly_date)).when(is_yearly, yearly),
+    })
+
+
+def select_releases(scanned: DataFrame, as_of, years: int = 35, lag_days: int = 14) -> DataFrame:
+    """The listing of the releases due for ingest on ``as_of``, without their content."""
+    return due_releases(scanned, as_of, years, lag_days).select(
+        "path", "archive", "kind", "release_date", "release_year")
 
 
 def _make_unpacker(with_lines: bool, batch_rows: int, chunk_bytes: int):

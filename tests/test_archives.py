@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deedflow.jobs import archives as jobs
 from deedflow.jobs import params as P
+from deedflow.plans.extract import extract_archives, ingest_landing_folder
 from deedflow.schema import RELEASE_ARCHIVES
 from deedflow.sources import archives
 from deedflow.sources.tables import read_release_archives
@@ -85,16 +86,34 @@ def test_members_lines_and_rejects(files_df):
     unpacked.unpersist()
 
 
-def test_read_landed_files_from_folders(spark, landed, scratch):
-    for path, content in landed.items():
+def test_landing_folder_gives_only_due_releases(spark, landed, scratch):
+    late = {"/landing/releases/2/20240603.zip": b"damaged, but not due", "/landing/releases/2/1980.zip": b"",
+            "/landing/releases/2/20240108.zip": landed["/landing/releases/1/20240108.zip"]}
+    for path, content in (landed | late).items():
         local = scratch + path
         os.makedirs(os.path.dirname(local), exist_ok=True)
         with open(local, "wb") as fh:
             fh.write(content)
-    files = archives.read_landed_files(spark, f"{scratch}/landing/releases")
-    names = sorted(os.path.basename(r.path) for r in files.collect())
-    # binaryFile skips the zero-byte file, so it never reaches the reject table.
-    assert names == ["2020.zip", "2021.zip", "2022.zip", "2023.ZIP", "20240108.zip"]
+    root = f"{scratch}/landing/releases"
+    sales = ingest_landing_folder(spark, root, f"{scratch}/out", dt.date(2024, 6, 12), dt.date(1990, 1, 1))
+    # two lines in each drop's weekly file, and one each from 2021, 2022 and 2023
+    assert sales.count() == 7
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
+    assert {(os.path.basename(r.path), r.member, r.reason) for r in rejects} == {
+        ("2019.zip", None, "bad_zip"), ("2020.zip", None, "bad_zip"), ("2021.zip", "x.zip", "bad_zip"),
+        ("2022.zip", "bad.dat", "bad_utf8")}
+
+
+def test_files_that_are_not_due_change_nothing(spark, files_df, scratch):
+    def ingest(files, name):
+        due = archives.due_releases(archives.scan_archives(files), dt.date(2024, 6, 12))
+        return spark_rows(extract_archives(due, f"{scratch}/{name}", dt.date(2024, 6, 12), dt.date(1990, 1, 1)))
+
+    more = spark.createDataFrame(
+        [(f"/landing/releases/9/{name}", 9, dt.datetime(2024, 1, 9), 3, bytearray(b"bad"))
+         for name in ("20240610.zip", "1900.zip", "other.zip")], RELEASE_ARCHIVES)
+    assert_same_rows(ingest(files_df, "a"), ingest(files_df.union(more), "b"))
+    assert spark.read.parquet(f"{scratch}/a/rejects").count() == spark.read.parquet(f"{scratch}/b/rejects").count()
 
 
 def test_line_splitting_matches_python(spark):
