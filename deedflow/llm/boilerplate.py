@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.idfilter import split_by_ids
 from deedflow.session import new_work_dir
 from deedflow.sources.publish import write_table
 
@@ -66,24 +67,22 @@ def remove_spread_lines(
     add nothing to that count. What else it holds stays, to be judged by near-duplicate
     detection. Null and empty texts stay as they are, as do documents without an id.
     Repeated rows are treated alike.
+
+    What a document holds is judged by hashes and lengths of its lines. Only documents that
+    lose a line are shuffled with their text.
     """
     spark = docs.sparkSession
-    found = write_table(
-        _lines(docs, "doc_id").join(spread_lines(docs, site, min_sites), "line")
-        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_spread")),
-        new_work_dir(spark, "spread_lines_found"),
-    )
-    lines = F.split("text", "\n")
-
-    def without(spread: str) -> Column:
-        return F.filter(lines, lambda x: ~F.array_contains(spread, line_key(x)))
-
-    framed = F.length(F.array_join(without("_spread"), "\n")) >= (1 - most) * F.length("text")
-    pages = (
-        docs.select("doc_id", F.col(site).alias("site"), "text").join(found, F.col("doc_id") == F.col("_doc_id"))
-        .select("doc_id", "site", "_spread", framed.alias("_framed"))
+    page = ["doc_id", "site", "version", "size"]
+    placed = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", F.col(site).alias("site"), F.xxhash64("text").alias("version"), F.length("text").alias("size"),
+        F.posexplode(F.split("text", "\n")).alias("at", "written"),
+    ).select(*page, "at", line_key(F.col("written")).alias("line"), (F.length("written") + 1).alias("chars"))
+    pages = write_table(
+        placed.join(spread_lines(docs, site, min_sites), "line").distinct()
+        .groupBy(*page).agg(F.collect_set("line").alias("_spread"), F.sum("chars").alias("chars"))
+        .withColumn("_framed", F.col("size") - F.col("chars") >= (1 - most) * F.col("size")),
+        new_work_dir(spark, "pages_with_spread_lines"),
     )
-    pages = write_table(pages, new_work_dir(spark, "framed_pages"))
     frame = _on_many_sites(
         pages.where("_framed AND site IS NOT NULL").select("site", F.explode("_spread").alias("line")), min_sites
     )
@@ -91,14 +90,18 @@ def remove_spread_lines(
         pages.where("NOT _framed").select("doc_id", F.explode("_spread").alias("line")).join(frame, "line")
         .select("doc_id", "line")
     )
-    removed = (
+    removed = write_table(
         pages.where("_framed").select("doc_id", F.explode("_spread").alias("line")).union(in_copies)
-        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_removed"))
+        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_removed")),
+        new_work_dir(spark, "removed_lines"),
     )
-    joined = docs.drop("lines_removed").join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-    cut = joined.withColumn("_own", F.when(F.col("_removed").isNotNull(), without("_removed")))
-    return (
-        cut.withColumn("lines_removed", F.coalesce(F.size(lines) - F.when(F.col("_own").isNotNull(), F.size("_own")), F.lit(0)))
-        .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join("_own", "\n")).otherwise(F.col("text")))
-        .select(*[c for c in docs.columns if c.lower() != "lines_removed"], "lines_removed")
+    docs = docs.drop("lines_removed")
+    cut, whole = split_by_ids(docs, removed.select("_doc_id"))
+    lines = F.split("text", "\n")
+    left = F.filter(lines, lambda x: ~F.array_contains(F.coalesce("_removed", F.array().cast("array<bigint>")), line_key(x)))
+    cut = (
+        cut.join(removed.hint("merge"), F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_left", left)
+        .withColumn("lines_removed", F.coalesce(F.size(lines) - F.size("_left"), F.lit(0)))
+        .withColumn("text", F.when(F.col("lines_removed") > 0, F.array_join("_left", "\n")).otherwise(F.col("text")))
     )
+    return cut.select(*docs.columns, "lines_removed").union(whole.withColumn("lines_removed", F.lit(0)))
