@@ -1,8 +1,8 @@
 """Time series over sales: daily and monthly statistics, calendars and rolling windows.
 
 Plan shape: one partial aggregation of the sale rows by day or month (the only step
-whose cost grows with the data), a gap-free calendar generated from the min/max dates,
-a join of the two small results, and windows over the resulting series. A monthly
+whose cost grows with the data), the gaps filled from that result itself, and windows over
+the resulting series. A monthly
 series has a few hundred rows per key, so its windows are cheap. The only window over
 individual sales, ``rolling_mean_price``, and the per-property lag of
 ``resale_intervals`` run in fixed-size blocks of one global order, so neither funnels
@@ -50,22 +50,22 @@ def fill_calendar(aggregated: DataFrame, freq: str = "month", date_col: str | No
     ``aggregated`` has one row per period (``month_end`` for months, ``contract_date``
     for days), optionally per key; missing periods get null values, or ``fill``.
     """
-    keys = list(keys)
     if freq == "month":
         col = date_col or "month_end"
-        span = aggregated.groupBy(*keys).agg(
-            F.trunc(F.min(col), "month").alias("_lo"), F.trunc(F.max(col), "month").alias("_hi"))
-        starts = span.select(*keys, F.explode(
-            F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_start"))
-        periods = starts.select(*keys, F.last_day("_start").alias(col))
+        start, before, step = F.trunc(col, "month"), lambda c: F.add_months(c, -1), "INTERVAL 1 MONTH"
     elif freq == "day":
         col = date_col or "contract_date"
-        span = aggregated.groupBy(*keys).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-        periods = span.select(*keys, F.explode(
-            F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(col))
+        start, before, step = F.col(col), lambda c: F.date_sub(c, 1), "INTERVAL 1 DAY"
     else:
         raise ValueError("freq must be 'month' or 'day'")
-    out = periods.join(aggregated, keys + [col], "left")
+    # each period stands for itself and the empty ones up to the next, so the input runs once
+    following = F.lead(start).over(Window.partitionBy(*keys).orderBy(col))
+    periods = F.sequence(start, F.coalesce(before(following), start), F.expr(step))
+    spread = aggregated.where(F.col(col).isNotNull()).select("*", periods.alias("_periods")).select(
+        *aggregated.columns, F.posexplode("_periods").alias("_after", "_start"))
+    values = [F.when(F.col("_after") == 0, F.col(c)).alias(c) for c in aggregated.columns if c not in (*keys, col)]
+    period = F.last_day("_start") if freq == "month" else F.col("_start")
+    out = spread.select(*keys, period.alias(col), *values)
     return out.fillna(fill) if fill else out
 
 

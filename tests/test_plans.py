@@ -40,3 +40,11 @@ def test_normalize_archived_date_operator(spark):
     got = [r[0] for r in cleaning.normalize_archived_date(df).collect()]
     assert got == ["19950305", "19900101", "31/02/1995"]
     assert cleaning.normalize_archived_date(df).select(F.col("contract_date")).count() == 3
+
+
+def test_monthly_series_read_their_input_once(spark, sf0001):
+    for job in (analysis.market_trend, analysis.market_trend_by_locality, analysis.daily_median_calendar):
+        frame = job(spark, sf0001)
+        frame.collect()
+        final = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert final.count("FileScan parquet") == 1
