@@ -21,10 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    kept = boilerplate.remove_spread_lines(docs)
-    return kept.withColumn(
-        "n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    kept = boilerplate.remove_spread_lines(docs.drop("lines_removed"))
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
+    return kept.drop("lines_removed")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
