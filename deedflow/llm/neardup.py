@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from deedflow.llm.columns import add_columns
+from deedflow.llm.idfilter import drop_ids, split_by_ids
 from deedflow.llm.wordhash import shingle_set
 from deedflow.session import new_work_dir
 from deedflow.sources.publish import write_table
@@ -162,8 +163,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
         F.least(mine, other).alias("low"), F.greatest(mine, other).alias("high")))
     tasks = placed.join(parts, "pivot").select(
         "set_id", "doc_id", F.col("pivot").alias("region"), F.explode(pairs).alias("part"))
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(
-        tasks.groupBy("doc_id", "set_id").agg(F.collect_list(F.struct("region", "part")).alias("tasks")), "doc_id")
+    tasks = write_table(
+        tasks.groupBy("doc_id", "set_id").agg(F.collect_list(F.struct("region", "part")).alias("tasks")),
+        new_work_dir(spark, "comparisons"))
+    likely, _ = split_by_ids(docs.select("doc_id", "text"), tasks.select("doc_id"))
+    texts = likely.dropDuplicates(["doc_id"]).join(tasks.hint("merge"), "doc_id")
     links = link_regions(texts.select("set_id", "text", F.explode("tasks").alias("t")).select("set_id", "text", "t.*"), percent, width)
     groups = components(links).withColumnRenamed("id", "set_id")
     heads = (
@@ -182,4 +186,4 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one with the smallest id, of each near-duplicate group."""
     dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return drop_ids(docs, write_table(dropped, new_work_dir(docs.sparkSession, "near_copies")))
