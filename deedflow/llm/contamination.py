@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.idfilter import drop_ids, split_by_ids
+from deedflow.session import new_work_dir
+from deedflow.sources.publish import write_table
+
 SPACE = r"[\x20\x09-\x0D]+"
 #: Benchmarks of up to this many distinct shingles are sent to every executor (some MB).
 BROADCAST_SHINGLES = 500_000
@@ -60,18 +64,20 @@ def find_passages(
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     least = F.ceil(similarity * F.greatest(F.col("n_words") - width + 1, F.lit(1)) - 1e-6)
-    shared = (
+    shared = write_table(
         texts.select("doc_id", words(F.col("text")).alias("words"))
         .select("doc_id", F.posexplode(shingles(F.col("words"), width)).alias("at", "shingle"))
         .join(sized(starts), "shingle")
         .groupBy(F.col("doc_id").alias("found_in"), "item_id", "n_words")
         .agg(F.collect_set("at").alias("places"),
              F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("windows"))
-        .where(F.size("places") >= least).drop("places")
+        .where(F.size("places") >= least).drop("places"),
+        new_work_dir(docs.sparkSession, "shared_passages"),
     )
+    likely, _ = split_by_ids(texts, shared.select("found_in"))
     window = F.slice("words", F.col("first_word") + 1, F.col("n_words"))
     return (
-        texts.join(shared, F.col("doc_id") == F.col("found_in"))
+        likely.join(shared.hint("merge"), F.col("doc_id") == F.col("found_in"))
         .select("doc_id", "item_id", "n_words", words(F.col("text")).alias("words"), "windows")
         .select("doc_id", "item_id", "n_words", "words", F.explode("windows").alias("first_word"))
         .select("doc_id", "item_id", "n_words", "first_word", shingles(window, width).alias("shingles"))
@@ -86,4 +92,5 @@ def find_passages(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    found = find_passages(docs, benchmark).select("doc_id").distinct()
+    return drop_ids(docs, write_table(found, new_work_dir(docs.sparkSession, "contaminated")))
