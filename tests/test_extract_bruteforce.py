@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from deedflow.jobs import extract as jobs
 from deedflow.jobs import params as P
+from deedflow.operators import legal, records
+from deedflow.schema import RELEASE_LINES
 from deedflow.sources.tables import read_release_lines
 from tests import linemodel
 from tests.frames import assert_same_rows, spark_rows
@@ -96,7 +98,7 @@ def test_release_line_counts_add_up_to_audit(spark, case):
     assert totals[3] <= 0 and totals[4] <= 0
 
 
-def test_legal_lookup_and_conflicts_match_model(spark, case):
+def test_legal_lookup_matches_model(spark, case):
     data_dir, rows = case
     lookup = linemodel.legal_lookup(rows)
     got = jobs.last_legal_description(spark, data_dir)
@@ -104,17 +106,20 @@ def test_legal_lookup_and_conflicts_match_model(spark, case):
         ["district_code", "property_id", "sale_counter", "legal_description"],
         [k + (v,) for k, v in lookup.items()],
     ))
-    texts = collections.defaultdict(list)
-    for _, line in rows:
-        if line.startswith("C;"):
-            parts = line.split(";")
-            if len(parts) >= 6:
-                texts[(parts[1], parts[2], parts[3])].append(parts[5].strip())
-    expected = [k + (len(v), len(set(v)), lookup[k]) for k, v in texts.items() if len(set(v)) > 1]
-    got = jobs.legal_description_conflicts(spark, data_dir)
-    assert_same_rows(spark_rows(got), (
-        ["district_code", "property_id", "sale_counter", "c_lines", "texts", "final_text"], expected,
-    ))
+
+
+def test_conflicting_legal_descriptions(spark):
+    # Made-up legal lines in the order in which they are read.
+    written = [
+        "C;042;7;1;x;LOT 1 DP 1;", "C;042;7;1;x; LOT 2 DP 1 ;", "C;042;7;1;x;LOT 1 DP 1;",
+        "C;042;8;1;x;LOT 9 DP 9;", "C;042;8;1;x;LOT 9 DP 9 ;",
+        "C;042;9;1;x;LOT 5 DP 5;", "C;042;9;1;x;;", "C;042;9;1;x",
+        "C;042;7 ;1;x;LOT 3 DP 1;",
+    ]
+    landed = dt.datetime(2024, 1, 9)
+    lines = spark.createDataFrame([("2023.zip", "a.DAT", i, line, landed) for i, line in enumerate(written)], RELEASE_LINES)
+    got = legal.legal_description_conflicts(records.legal_records(lines)).collect()
+    assert {tuple(r) for r in got} == {("042", "7", "1", 3, 2, "LOT 1 DP 1"), ("042", "9", "1", 2, 2, "")}
 
 
 def test_upsert_keeps_last_version_per_key(spark, case):
