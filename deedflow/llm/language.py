@@ -114,14 +114,15 @@ class LanguageModel:
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word that maximises the scores less ``penalty`` per change.
 
-    Staying with one language throughout is best if no other gains more than the penalty
-    on any stretch of words, which a running minimum tells for the whole text at once.
+    Staying with the language of the best total is best if no other gains more than half the
+    penalty on any stretch of words: two stretches then cannot pay for the change between
+    them. A running minimum tells this for the whole text at once.
     """
     total = scores.sum(1)
     top = int(total.argmax())
     gains = np.cumsum(scores - scores[top], axis=1)
     lowest = np.minimum(np.minimum.accumulate(gains, axis=1), 0)
-    if (gains - np.concatenate([np.zeros((len(scores), 1)), lowest[:, :-1]], axis=1)).max() <= penalty:
+    if (gains - np.concatenate([np.zeros((len(scores), 1)), lowest[:, :-1]], axis=1)).max() <= penalty / 2:
         return np.full(scores.shape[1], top)
     columns = scores.T.tolist()
     best, came_from = columns[0], []
