@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.llm.expressions import bind
+
 ROUNDS = 8
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
@@ -27,6 +29,11 @@ CARD_FORMS = ("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{
 ANY_CARD = r"(?<![0-9+.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 #: A stretch of digit groups that may hold cards among other numbers.
 NUMBERS = r"(?<![0-9+.-])[0-9][0-9 -]{11,}[0-9]"
+#: A bank account number (IBAN) in one piece or in groups of four, with any numbers behind it.
+IBAN = (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+        r"(?:[ -][0-9]+(?![A-Za-z0-9]))*")
+#: Country codes of phone numbers: none is the beginning of another.
+COUNTRY_CODE = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: What follows a phone number without being part of it.
 _NEXT_VALUE = "|".join((EMAIL, IP_ADDRESS, DATE, "[0-9]+[/:][0-9]", *(f"{form}(?![0-9])" for form in CARD_FORMS[:3])))
 #: Ten digits behind +1; elsewhere three or four groups.
@@ -66,13 +73,38 @@ def permute_digits(digits: Column, kind: str, key: str) -> Column:
     return F.lpad(permute(digits, *power, kind, key).cast("string"), n, "0")
 
 
-def refill(written: Column, digits: Column) -> Column:
-    """``written`` with its digits replaced in turn by ``digits``, everything else kept."""
+def permute_characters(text: Column, tweak: Column, kind: str, key: str) -> Column:
+    """Another text with letters for letters and digits for digits, one for one under each ``tweak``.
+
+    The two halves take turns at being shifted, character by character, by a keyed hash of
+    the other half, so every character depends on the whole text.
+    """
+    def shifted(char: Column, by: Column) -> Column:
+        first, size = F.when(char.between("0", "9"), 48).when(char.between("A", "Z"), 65).otherwise(97), \
+            F.when(char.between("0", "9"), 10).otherwise(26)
+        return F.when(char.rlike("^[A-Za-z0-9]$"), F.char(first + F.pmod(F.ascii(char) - first + by, size))).otherwise(char)
+
+    def turn(state: Column, i: Column) -> Column:
+        seed = F.concat_ws("|", F.lit(key), F.lit(kind), tweak, i, F.array_join(state["right"], ""))
+        moved = bind(F.sha2(seed, 512), lambda h: F.transform(
+            state["left"], lambda c, at: shifted(c, F.conv(F.substring(h, at % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int"))))
+        return F.struct(state["right"].alias("left"), moved.alias("right"))
+
+    def start(chars: Column) -> Column:
+        half = F.call_function("div", F.size(chars), F.lit(2)).cast("int")
+        return F.struct(F.slice(chars, 1, half).alias("left"), F.slice(chars, half + 1, F.size(chars)).alias("right"))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), bind(F.split(text, ""), start), turn,
+                       lambda s: F.array_join(F.concat(s["left"], s["right"]), ""))
+
+
+def refill(written: Column, new: Column, places: str = "[0-9]") -> Column:
+    """``written`` with its digits (or other ``places``) replaced in turn by ``new``, everything else kept."""
     def step(state: Column, char: Column) -> Column:
-        is_digit = char.between("0", "9")
-        put = F.when(is_digit, F.substring(digits, state["next"], 1)).otherwise(char)
+        is_place = char.rlike(places)
+        put = F.when(is_place, F.substring(new, state["next"], 1)).otherwise(char)
         return F.struct(F.concat(state["out"], put).alias("out"),
-                        (state["next"] + is_digit.cast("int")).alias("next"))
+                        (state["next"] + is_place.cast("int")).alias("next"))
 
     return F.aggregate(F.split(written, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
                        step, lambda s: s["out"])
@@ -151,11 +183,60 @@ def replace_cards(numbers: Column, key: str) -> Column:
     return once(usual, lambda u: F.when(u["count"] > 0, u).otherwise(replace_matches(numbers, ANY_CARD, other)))
 
 
+def iban_remainder(compact: Column) -> Column:
+    """The remainder by 97 that is 1 for a right IBAN, written without blanks."""
+    moved = F.concat(F.substring(compact, F.lit(5), F.length(compact)), F.substring(compact, 1, 4))
+
+    def step(total: Column, char: Column) -> Column:
+        is_digit = char.between("0", "9")
+        value = F.ascii(char) - F.when(is_digit, 48).otherwise(55)
+        return F.pmod(total * F.when(is_digit, 10).otherwise(100) + value, F.lit(97))
+
+    return F.aggregate(F.split(moved, ""), F.lit(0), step)
+
+
+def pseudonym_of_iban(found: Column, key: str) -> Column:
+    """An account of the same country with right check digits, in the same grouping."""
+    def new(compact: Column) -> Column:
+        country = F.substring(compact, 1, 2)
+        account = permute_characters(F.substring(compact, F.lit(5), F.length(compact)), country, "iban", key)
+        return bind(account, lambda a: F.concat(
+            country, F.lpad((98 - iban_remainder(F.concat(country, F.lit("00"), a))).cast("string"), 2, "0"), a))
+
+    return bind(bind(F.replace(found, F.lit(" "), F.lit("")), new), lambda n: refill(found, n, "[^ ]"))
+
+
+def replace_numbers(found: Column, key: str) -> Column:
+    """A match of ``IBAN`` or ``NUMBERS`` with its account and card numbers replaced, and their count.
+
+    The account number is the longest run of groups from the start with right check digits;
+    what follows it may hold cards.
+    """
+    groups = F.split(found, " ")
+    heads = F.transform(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), " "))
+
+    def is_iban(head: Column) -> Column:
+        compact = F.replace(head, F.lit(" "), F.lit(""))
+        return compact.rlike("^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$") & (iban_remainder(compact) == 1)
+
+    def write(iban: Column) -> Column:
+        rest = F.substring(found, F.length(iban) + 1, F.length(found))
+        cards = replace_matches(rest, NUMBERS, lambda n: replace_cards(n, key))
+        account = F.when(iban != "", pseudonym_of_iban(iban, key)).otherwise("")
+        return bind(cards, lambda c: F.struct(F.concat(account, c["text"]).alias("text"),
+                                              (c["count"] + (iban != "").cast("int")).alias("count")))
+
+    return bind(F.when(found.rlike("^[A-Z]"), F.coalesce(F.get(F.filter(heads, is_iban), F.lit(0)), F.lit(""))).otherwise(""), write)
+
+
 def pseudonym_of_phone(found: Column, key: str) -> Column:
-    """A number of the same country code and spacing."""
-    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    rest = F.substring(found, F.length(country) + 1, F.length(found))
-    return F.concat(country, refill(rest, permute_digits(only_digits(rest), "phone", key)))
+    """A number of the same country in the same notation; the notation does not change the digits."""
+    def new(digits: Column) -> Column:
+        country = F.regexp_extract(digits, COUNTRY_CODE, 0)
+        own = F.substring(digits, F.length(country) + 1, F.length(digits))
+        return F.concat(country, permute_digits(own, "phone", key))
+
+    return bind(bind(only_digits(found), new), lambda n: refill(found, n))
 
 
 def pseudonym_of_ip(found: Column, key: str) -> Column:
@@ -200,34 +281,21 @@ def pseudonym_of_date(found: Column, key: str) -> Column:
 
 
 def pseudonym_of_email(found: Column, key: str) -> Column:
-    """Another mailbox of the same domain: letters for letters, digits for digits."""
-    mailbox = F.substring_index(found, "@", 1)
-    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
-
-    def piece(part: Column) -> Column:
-        n = F.length(part)
-        half = F.call_function("div", n, F.lit(2))
-        power = [F.pow(F.lit(26), x).cast("long") for x in (half, n - half)]
-        number = F.conv(F.translate(F.lower(part), letters, digits), 26, 10)
-        word = F.lpad(F.lower(F.conv(permute(number, *power, "mailbox", key).cast("string"), 10, 26)),
-                      n, "0")
-        return F.when(part.rlike("^[0-9]"), permute_digits(part, "mailbox", key)) \
-            .when(part.rlike("^[a-z]"), F.translate(word, digits, letters)) \
-            .when(part.rlike("^[A-Z]"), F.upper(F.translate(word, digits, letters))) \
-            .otherwise(part)
-
-    pieces = F.regexp_extract_all(mailbox, F.lit("[a-z]{1,12}|[A-Z]{1,12}|[0-9]{1,18}|[._%+-]"), F.lit(0))
-    return F.concat(F.array_join(F.transform(pieces, piece), ""),
-                    F.substring(found, F.length(mailbox) + 1, F.length(found)))
+    """Another mailbox of the same domain, alike for small and capital letters, which stay where they are."""
+    mailbox, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
+    new = permute_characters(F.lower(mailbox), F.lower(domain), "mailbox", key)
+    cased = F.zip_with(F.split(new, ""), F.split(mailbox, ""), lambda n, o: F.when(o.rlike("[A-Z]"), F.upper(n)).otherwise(n))
+    return F.concat(F.array_join(cased, ""), F.lit("@"), domain)
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal values in ``text`` and add ``replaced``, how many there were.
 
-    Handled are e-mail addresses, international phone numbers, IPv4 addresses, card
-    numbers with a right check digit, and dates of 1900 to 2099. Text without them,
-    numbers that fail their check included, stays as it is; a null text stays null with
-    none replaced. Each document is handled where it lies, without a shuffle.
+    Handled are e-mail addresses, international phone numbers, IPv4 addresses, card and
+    bank account numbers (IBAN) with right check digits, and dates of 1900 to 2099. A value
+    gets one pseudonym in all its notations. Text without them, numbers that fail their
+    check included, stays as it is; a null text stays null with none replaced. Repeated rows
+    are each handled, alike. Each document is handled where it lies, without a shuffle.
     """
     def replace(found: Column) -> Column:
         return F.when(F.contains(found, F.lit("@")), pseudonym_of_email(found, key)) \
@@ -236,9 +304,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
             .otherwise(pseudonym_of_date(found, key))
 
     def without_cards(piece: Column) -> Column:
-        return F.when(piece.rlike(NUMBERS), replace_matches(piece, NUMBERS, lambda n: replace_cards(n, key))) \
+        return F.when(piece.rlike(numbers), replace_matches(piece, numbers, lambda n: replace_numbers(n, key))) \
             .otherwise(F.struct(piece.alias("text"), F.lit(0).alias("count")))
 
+    numbers = f"{IBAN}|{NUMBERS}"
     values = "|".join((EMAIL, IP_ADDRESS, PHONE, DATE))
     old, new, between = F.col("_values_found"), F.col("_values_new"), F.col("_values_between")
     written = F.array_join(F.transform(between["text"], lambda b, i: F.concat(b, F.coalesce(F.get(new, i), F.lit("")))), "")

@@ -70,6 +70,39 @@ def test_values_next_to_other_numbers_are_replaced_alike(spark):
     assert [r.replaced for r in got] == [1, 1, 1, 1, 1, 1, 2, 2, 2, 1, 2, 1, 0, 2]
 
 
+def test_every_notation_of_a_value_gets_one_pseudonym(spark):
+    # Made-up personal data: fictional phones, mailboxes of an example domain, sample account and card numbers.
+    groups = [["+1 (212) 555-0199", "+12125550199", "+1.212.555.0199"], ["+49 30 123 4567", "+49301234567"],
+              ["Jane.Doe@mail.example.com", "jane.doe@mail.example.com", "JANE.DOE@mail.example.com"], ["a@mail.example.com"],
+              ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"], ["GB29 NWBK 6016 1331 9268 19", "GB29NWBK60161331926819"],
+              ["BE68 5390 0754 7034", "BE68539007547034"], ["NO93 8601 1117 947"]]
+    flat = [value for group in groups for value in group]
+    iban, card = "BE68 5390 0754 7034", "4111 1111 1111 1111"
+    texts = flat + [card, f"{iban} {card}", f"{iban} THE 2024", "BE69 5390 0754 7034", f"AB12 {card}", "doe@mail.example.com doe@example.org"]
+    rows_got = pseudonyms.pseudonymize(rows(spark, texts), "secret").orderBy("doc_id").collect()
+    got = {text: r.text for text, r in zip(texts, rows_got)}
+    for group in groups:
+        new = {"".join(c for c in got[v] if c.isalnum()).lower() for v in group}
+        assert len(new) == 1 and all(got[v] != v for v in group)
+        assert all([c.isalnum() or c for c in got[v]] == [c.isalnum() or c for c in v] for v in group)
+    assert got["+12125550199"][:2] == "+1" and got["+49301234567"][:3] == "+49"
+    for value in flat[-7:]:
+        compact = got[value].replace(" ", "")
+        assert compact[:2] == value[:2] and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    assert got[f"{iban} {card}"] == f"{got[iban]} {got[card]}" and got[f"{iban} THE 2024"] == f"{got[iban]} THE 2024"
+    assert got["BE69 5390 0754 7034"] == "BE69 5390 0754 7034" and got[f"AB12 {card}"] == f"AB12 {got[card]}"
+    assert [r.replaced for r in rows_got] == [1] * len(flat) + [1, 2, 1, 0, 1, 2]
+    one, other = got["doe@mail.example.com doe@example.org"].split(" ")
+    assert one.split("@")[0] != other.split("@")[0]
+
+
+def test_mailbox_pseudonyms_are_one_to_one(spark):
+    # Made-up mailboxes: every one of two letters and a digit.
+    names = spark.range(6760).select(F.concat(F.char(97 + F.col("id") % 26), F.char(97 + F.floor(F.col("id") / 26) % 26), F.floor(F.col("id") / 676)).alias("name"))
+    new = names.select(pseudonyms.permute_characters(F.col("name"), F.lit("example.com"), "mailbox", "k").alias("new"))
+    assert new.where("new RLIKE '^[a-z]{2}[0-9]$'").distinct().count() == 6760
+
+
 def test_winnowing_keeps_the_rightmost_smallest_gram(spark):
     texts = ["a b c d e f g h i j k", "a a a a a a a a a", "a b", "", None]
     docs = rows(spark, texts).withColumn("entries", winnowing.winnow(F.col("text"), 1, 3))
