@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from deedflow.llm.columns import add_columns
+from deedflow.llm.columns import add_columns, each_text
 from deedflow.llm.idfilter import drop_ids, split_by_ids
 from deedflow.llm.wordhash import shingle_set
 from deedflow.session import new_work_dir
@@ -26,8 +26,8 @@ from deedflow.sources.publish import write_table
 #: Random orders of the shingles. Documents with a similarity of 0.75 agree on the first
 #: shingle in 30 of 40 on average, and in fewer than ``AGREEING`` with a chance below 1e-9.
 ORDERS, AGREEING = 40, 11
-#: Largest part of a region that one task compares with another part.
-PART = 2000
+#: Shingles in the largest part of a region that one task compares with another part.
+PART = 500_000
 _ORDER = np.random.default_rng(11).integers(1, 2**63, (ORDERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -38,7 +38,7 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, ids, firsts = [], [], np.zeros((batch.num_rows, ORDERS), np.int64)
-        for i, text in enumerate(batch.column("text").to_pylist()):
+        for i, text in enumerate(each_text(batch.column("text"))):
             found = shingle_set(text, width)
             sizes.append(len(found))
             ids.append(int((found * (found >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
@@ -114,7 +114,7 @@ def link_regions(texts: DataFrame, percent: int, width: int) -> DataFrame:
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         ids = rows.column("set_id").to_numpy()
-        linked = close_groups([shingle_set(text, width) for text in rows.column("text").to_pylist()], percent)
+        linked = close_groups([shingle_set(text, width) for text in each_text(rows.column("text"))], percent)
         joined = np.flatnonzero(linked != np.arange(len(ids)))
         return pa.table({"a": ids[joined], "b": ids[linked[joined]]})
 
@@ -154,10 +154,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     spark = docs.sparkSession
     sets = write_table(describe_sets(docs, width), new_work_dir(spark, "shingle_sets"))
     distinct = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts")).where("doc_id IS NOT NULL")
+        F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"), F.first("n_shingles").alias("n_shingles")).where("doc_id IS NOT NULL")
     placed = write_table(
-        regions(distinct).join(distinct.select("set_id", "doc_id"), "set_id"), new_work_dir(spark, "regions"))
-    parts = placed.groupBy("pivot").count().select("pivot", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
+        regions(distinct).join(distinct.select("set_id", "doc_id", "n_shingles"), "set_id"), new_work_dir(spark, "regions"))
+    parts = placed.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / PART).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least(mine, other).alias("low"), F.greatest(mine, other).alias("high")))

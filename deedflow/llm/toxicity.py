@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from deedflow.llm.columns import add_columns
+from deedflow.llm.columns import add_columns, each_text
 from deedflow.llm.idfilter import split_by_ids
 from deedflow.llm.wordhash import scramble
 from deedflow.session import new_work_dir
@@ -104,7 +104,7 @@ def mine_stems(labelled: DataFrame, voters: int) -> list[int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            for text, toxic in zip(each_text(batch.column("text")), batch.column("toxic").to_pylist()):
                 hashes, parents = stem_hashes(text)
                 stems, first = np.unique(hashes, return_index=True)
                 parts.append(np.stack([stems, parents[first], *np.full((2, len(stems)), [[toxic], [1 - toxic]], np.uint64)]))
@@ -208,7 +208,7 @@ def train(labelled: DataFrame, most_rows: int, voters: int) -> tuple[Voters, np.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fired = [panel.firing(text).tolist() for text in batch.column("text").to_pylist()]
+            fired = [panel.firing(text).tolist() for text in each_text(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(fired, pa.list_(pa.int32())), batch.column("toxic")],
                                              names=["fired", "toxic"])
 
@@ -238,7 +238,7 @@ def score_toxicity(
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         panel, weights = shared.value
         odds = np.array([weights[panel.firing(text or "")].sum() + weights[-1]
-                         for text in batch.column("text").to_pylist()])
+                         for text in each_text(batch.column("text"))])
         return [pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))), pa.float64())]
 
     return add_columns(docs, StructType([StructField("toxicity", DoubleType())]), compute)
