@@ -53,6 +53,12 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert neardup.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_very_long_words_with_swapped_stretches_are_no_copies(spark):
+    first, second = ("".join(letter * 4096 for letter in order) for order in ("abba", "baab"))
+    got = neardup.near_duplicates(frame(spark, [(1, first, "s", "en"), (2, second, "s", "en"), (3, first, "s", "en")]))
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got.collect()} == {(1, 1, 1), (2, 1, 2), (3, 1, 1)}
+
+
 def test_repeated_substrings_match_brute_force(spark):
     data = corpus(spark)
     seen, want = set(), {}
