@@ -34,6 +34,16 @@ def test_token_ids_match_the_tokenizers_library(spark):
     assert bpe.encode_texts(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_a_finished_task_leaves_no_remembered_words():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        coder = bpe._load(file.read())
+    ids = coder.encode("several words, some twice: words").tolist()
+    assert coder.words and coder.after_blank and coder.neighbours
+    bpe._forget()
+    assert not (coder.words or coder.after_blank or coder.neighbours)
+    assert coder.encode("several words, some twice: words").tolist() == ids
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(36525).select(pseudonyms.permute(F.col("id"), 487, 75, "date", "k").alias("p"))
     assert numbers.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()[:] == (36525, 0, 36524)
