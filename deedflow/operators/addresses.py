@@ -1,52 +1,57 @@
 """Linking addresses despite misspellings.
 
-Two texts at most ``EDITS`` edits apart agree in one of ``EDITS + 1`` segments, which has
+Two texts at most ``edits`` edits apart agree in one of ``edits + 1`` segments, which has
 moved by no more than the edits around it. Addresses therefore meet by house number and
-segment, an equality join, and only those that meet are compared. The longest common part,
-the locality, makes no crowd: within a house number it is shared by as many addresses as the
-locality has streets.
+segment, an equality join, and only those that meet are compared. Most misspellings are a
+single edit, which leaves half of the text as it was: few others share such a half. Only
+addresses without so close a match are looked up again by the shorter segments of two edits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.session import new_work_dir
+from deedflow.sources.publish import write_table
+
 EDITS = 2
 ADDRESS = ["house_number", "street_name", "locality"]
 
 
-def _whole() -> Column:
-    return F.lower(F.concat("street_name", F.lit(", "), "locality"))
+def _whole(street: str, locality: str) -> Column:
+    return F.lower(F.concat(street, F.lit(", "), locality))
 
 
 def _key(length: Column, segment: int, text: Column) -> Column:
     return F.xxhash64("house_number", length, F.lit(segment), text)
 
 
-def _bounds(length: Column, segment: int) -> tuple[Column, Column]:
+def _bounds(length: Column, segment: int, edits: int) -> tuple[Column, Column]:
     """Start and size of a segment of a text of ``length`` characters."""
-    start = F.floor(length * segment / (EDITS + 1))
-    return start, F.floor(length * (segment + 1) / (EDITS + 1)) - start
+    start = F.floor(length * segment / (edits + 1))
+    return start, F.floor(length * (segment + 1) / (edits + 1)) - start
 
 
-def own_segments(text: Column) -> Column:
+def own_segments(text: Column, edits: int) -> Column:
     length = F.length(text).cast("long")
     found = []
-    for segment in range(EDITS + 1):
-        start, size = _bounds(length, segment)
+    for segment in range(edits + 1):
+        start, size = _bounds(length, segment, edits)
         found.append(_key(length, segment, F.substring(text, start + 1, size)))
     return F.array(*found)
 
 
-def possible_segments(text: Column) -> Column:
-    """The segments that a text within ``EDITS`` edits could have, by its length and their place."""
+def possible_segments(text: Column, edits: int) -> Column:
+    """The segments that a text within ``edits`` edits could have, by its length and their place."""
     found = []
-    for longer in range(-EDITS, EDITS + 1):
+    for longer in range(-edits, edits + 1):
         length = F.length(text).cast("long") + longer
-        for segment in range(EDITS + 1):
-            start, size = _bounds(length, segment)
-            after = EDITS - segment
+        for segment in range(edits + 1):
+            start, size = _bounds(length, segment, edits)
+            after = edits - segment
             for moved in range(-segment, segment + 1):
                 # what is inserted or removed behind the segment takes edits as well
                 if abs(moved + longer) <= after:
@@ -55,6 +60,24 @@ def possible_segments(text: Column) -> Column:
     return F.array_compact(F.array_distinct(F.array(*found)))
 
 
+def _nearest(unsure: DataFrame, known: DataFrame, edits: int, unsure_segments: Callable[[Column, int], Column],
+             known_segments: Callable[[Column, int], Column]) -> DataFrame:
+    """The closest of ``known`` for each of ``unsure`` that has any within ``edits`` edits."""
+    text = _whole("street_name", "locality")
+    left = unsure.select(
+        "house_number", F.col("street_name").alias("archived_street_name"), F.col("locality").alias("archived_locality"),
+        F.explode(unsure_segments(text, edits)).alias("segment"))
+    right = known.select(F.col("house_number").alias("known_number"), "street_name", "locality",
+                         F.explode(known_segments(text, edits)).alias("segment"))
+    away = F.levenshtein(_whole("archived_street_name", "archived_locality"), text, edits)
+    met = (
+        left.join(right, "segment").where(F.col("house_number") == F.col("known_number"))
+        .withColumn("edits", away).where(F.col("edits") >= 0).drop("segment", "known_number")
+    )
+    least = F.min("edits").over(Window.partitionBy("house_number", "archived_street_name", "archived_locality"))
+    return met.withColumn("least", least).where(F.col("edits") == F.col("least")).drop("least").distinct()
+
+
 def link_addresses(unsure: DataFrame, known: DataFrame) -> DataFrame:
     """Each address of ``unsure`` with the closest ones of ``known``, at most ``EDITS`` edits away.
 
@@ -62,20 +85,12 @@ def link_addresses(unsure: DataFrame, known: DataFrame) -> DataFrame:
     rows count once. House numbers must be equal. Edits are counted in small letters over
     street and locality together. Several known addresses at the same distance give a row each.
     """
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.select(*ADDRESS).na.drop().distinct().withColumn("text", _whole())
-
-    left = distinct(unsure).select(
-        "house_number", F.col("street_name").alias("archived_street_name"), F.col("locality").alias("archived_locality"),
-        F.col("text").alias("archived_text"), F.explode(possible_segments(F.col("text"))).alias("segment"))
-    right = distinct(known).select(
-        F.col("house_number").alias("known_number"), "street_name", "locality", "text",
-        F.explode(own_segments(F.col("text"))).alias("segment"))
-    edits = F.levenshtein("archived_text", "text", EDITS)
-    met = (
-        left.join(right, "segment").where(F.col("house_number") == F.col("known_number"))
-        .withColumn("edits", edits).where(F.col("edits") >= 0)
-    )
-    links = met.select("house_number", "archived_street_name", "archived_locality", "street_name", "locality", "edits").distinct()
-    nearest = F.min("edits").over(Window.partitionBy("house_number", "archived_street_name", "archived_locality"))
-    return links.withColumn("nearest", nearest).where(F.col("edits") == F.col("nearest")).drop("nearest")
+    spark = unsure.sparkSession
+    unsure, known = (write_table(rows.select(*ADDRESS).na.drop().distinct(), new_work_dir(spark, "addresses"))
+                     for rows in (unsure, known))
+    # a known address has several misspellings, so the larger number of segments is on its side
+    close = write_table(_nearest(unsure, known, 1, own_segments, possible_segments), new_work_dir(spark, "close_addresses"))
+    linked = close.select("house_number", F.col("archived_street_name").alias("street_name"),
+                          F.col("archived_locality").alias("locality"))
+    left_over = unsure.join(linked, ADDRESS, "left_anti")
+    return close.union(_nearest(left_over, known, EDITS, possible_segments, own_segments))

@@ -190,6 +190,13 @@ def test_address_links_equal_comparing_all_pairs(spark):
     assert len(got) == len(set(got)) and set(map(tuple, got)) == want and len(want) > 100
 
 
+def test_single_edits_are_looked_up_by_few_segments(spark):
+    text = F.lit("quarry ave, kestrel downs")
+    row = spark.createDataFrame([("1",)], "house_number string").select(
+        F.size(addresses.own_segments(text, 1)), F.size(addresses.possible_segments(text, 1))).first()
+    assert row[0] == 2 and row[1] <= 6
+
+
 def test_parcels_in_any_way_of_writing(spark):
     written = ["LOT 3 SEC 4 DP 44", "3/4/dp44", "3 4 DP 44,5//SP9", "DP 44", "LOT DP 44", "lot 3 dp44x", "3-4 DP 44", "", None,
                "LOTS 1 DP 2 , 7/DP 007"]
